@@ -1,0 +1,19 @@
+"""Broadcast a join side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a lookup may hold and still be broadcast; beyond it the join shuffles.
+DEFAULT_MAX_ROWS = 2_000_000
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a
+    large input; a larger side is returned unchanged and joins by shuffle.
+    """
+    size = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if size <= max_rows else df
