@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.plans import audit as A
 from rollcall.plans import clean as C
+from rollcall.plans import ingest as I
 from rollcall.plans import leaves as L
+from rollcall.plans import quality as Q
+from rollcall.plans import reports as P
 from rollcall.plans import sectors as S
 from rollcall.sources.tables import Exports
 
@@ -224,3 +227,149 @@ def leave_spans(spark: SparkSession, folder: str) -> DataFrame:
 def leave_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Data-quality counts of the leave export."""
     return L.leave_quality(Exports(spark, folder).leaves)
+
+
+# --- summaries of the report ---------------------------------------------------
+
+
+
+def sheet_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The report's sheets in output order."""
+    return P.sheet_index(audit_report(spark, folder))
+
+
+def region_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Regions with at least one unposted absence."""
+    return P.region_list(audit_report(spark, folder))
+
+
+def sheet_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheet names shared by several regions and kinds."""
+    return P.sheet_name_collisions(sheet_index(spark, folder))
+
+
+def report_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Run counts of the audit."""
+    x = Exports(spark, folder)
+    placed = _placed(spark, x)
+    report = A.audit_report(placed)
+    return P.report_summary(report, A.audit_rejects(placed), L.leave_check(report, C.clean_leaves(x.leaves)))
+
+
+def leave_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Leave-labelled absences per sheet and in total."""
+    return P.leave_counts(leave_check(spark, folder))
+
+
+def leave_cover_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Covered absences per region, kind and leave type."""
+    return P.leave_cover_by_type(leave_check(spark, folder))
+
+
+def column_width_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest rendered value and display width per sheet and column."""
+    return P.column_width_profile(leave_check(spark, folder))
+
+
+def absences_by_region_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily unposted absences and absent jobs per region and kind."""
+    return P.absences_by_region_day(audit_report(spark, folder))
+
+
+def job_absence_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per job totals of unposted and covered absences."""
+    return P.job_absence_totals(leave_check(spark, folder))
+
+
+def top_units_by_absences(spark: SparkSession, folder: str) -> DataFrame:
+    """The units with most unposted absences in each region."""
+    return P.top_units_by_absences(audit_report(spark, folder), top_k(spark))
+
+
+def absence_count_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate percentiles of absences per job in each region."""
+    return P.absence_count_percentiles(audit_report(spark, folder))
+
+
+def approx_distinct_absentees(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct absent jobs per region and kind."""
+    return P.approx_distinct_absentees(audit_report(spark, folder))
+
+
+def absence_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive working days with an unposted absence."""
+    return P.absence_streaks(audit_report(spark, folder))
+
+
+def jobs_in_several_sectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Jobs under two or more sector texts in the period."""
+    start, end = period(spark)
+    return P.jobs_in_several_sectors(clean_timeclock(spark, folder), start, end)
+
+
+def posting_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Posted and unposted unjustified absences per month and kind."""
+    x = Exports(spark, folder)
+    return P.posting_rate_by_month(_clean_timeclock(x), _posted(x))
+
+
+def absence_rate_by_unit(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of unjustified lines per kind, region and unit in the period."""
+    x = Exports(spark, folder)
+    start, end = period(spark)
+    return P.absence_rate_by_unit(_clean_timeclock(x), _dimension(x), start, end)
+
+
+# --- quality --------------------------------------------------------------------
+
+def timeclock_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Data-quality counts of the time clock per workbook."""
+    return Q.timeclock_quality(Exports(spark, folder).timeclock)
+
+
+def repeated_timeclock_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of time-clock lines exported more than once."""
+    return Q.repeated_timeclock_lines(Exports(spark, folder).timeclock)
+
+
+def postings_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Data-quality counts of the postings export."""
+    return Q.postings_quality(Exports(spark, folder).postings)
+
+
+# --- raw export files --------------------------------------------------------------
+
+def export_file_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Format, encoding, delimiter, sheets and header of each raw export file."""
+    return I.export_file_profile(Exports(spark, folder).export_files)
+
+
+def validate_required_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Export files or report sheets lacking a required column."""
+    return I.validate_required_columns(Exports(spark, folder).export_files)
+
+
+def ingest_timeclock_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Text cells of the time-clock workbooks."""
+    return I.ingest_timeclock_workbooks(Exports(spark, folder).export_files)
+
+
+def ingest_report_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sheet row of the report workbooks."""
+    return I.ingest_report_workbooks(Exports(spark, folder).export_files)
+
+
+def ingest_delimited_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the semicolon postings and unit exports."""
+    return I.ingest_delimited_exports(Exports(spark, folder).export_files)
+
+
+def ingest_leave_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the leave exports."""
+    return I.ingest_leave_exports(Exports(spark, folder).export_files)
+
+
+def workbook_leave_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Leave labels for every row of every report workbook sheet."""
+    x = Exports(spark, folder)
+    return I.workbook_leave_check(x.export_files, C.clean_leaves(x.leaves))
