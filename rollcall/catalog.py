@@ -12,6 +12,8 @@ folder (``spark.checkpoint.dir``) and return the rows read back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.plans import audit as A
@@ -20,7 +22,9 @@ from rollcall.plans import ingest as I
 from rollcall.plans import leaves as L
 from rollcall.plans import quality as Q
 from rollcall.plans import reports as P
+from rollcall.plans import run as R
 from rollcall.plans import sectors as S
+from rollcall.session import new_work_dir
 from rollcall.sources.tables import Exports
 
 DEFAULT_START = "2025-03-01"
@@ -373,3 +377,30 @@ def workbook_leave_check(spark: SparkSession, folder: str) -> DataFrame:
     """Leave labels for every row of every report workbook sheet."""
     x = Exports(spark, folder)
     return I.workbook_leave_check(x.export_files, C.clean_leaves(x.leaves))
+
+
+# --- jobs that write -------------------------------------------------------------
+
+def write_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit report written partitioned by sheet (Parquet), read back."""
+    out = new_work_dir(spark, "write-report")
+    return R.written_report(spark, audit_report(spark, folder), out,
+                            spark.conf.get("rollcall.report.format", "parquet"))
+
+
+def audit_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole audit from the four exports, written with rejects and counts, read back."""
+    start, end = period(spark)
+    raw = {name: spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+           for name in ("timeclock", "postings", "org_units", "leaves")}
+    return R.audit_run(spark, raw["timeclock"], raw["postings"], raw["org_units"], raw["leaves"],
+                       new_work_dir(spark, "audit-run"), start, end,
+                       spark.conf.get("rollcall.report.format", "parquet"))
+
+
+def leave_check_rewrite(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the report, then replace it in place with its leave-annotated form."""
+    fmt = spark.conf.get("rollcall.report.format", "parquet")
+    out = new_work_dir(spark, "leave-check-rewrite")
+    R.written_report(spark, audit_report(spark, folder), out, fmt)
+    return R.leave_check_rewrite(spark, out, C.clean_leaves(Exports(spark, folder).leaves), fmt)
