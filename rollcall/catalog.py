@@ -404,3 +404,9 @@ def leave_check_rewrite(spark: SparkSession, folder: str) -> DataFrame:
     out = new_work_dir(spark, "leave-check-rewrite")
     R.written_report(spark, audit_report(spark, folder), out, fmt)
     return R.leave_check_rewrite(spark, out, C.clean_leaves(Exports(spark, folder).leaves), fmt)
+
+
+def report_workbook_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The leave-checked report written as one workbook, its rows read back."""
+    path = os.path.join(new_work_dir(spark, "report-workbook"), "relatorio_ausencias_export.xlsx")
+    return R.report_workbook_export(spark, leave_check(spark, folder), path)

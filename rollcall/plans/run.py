@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollcall.plans import audit as A
 from rollcall.plans import clean as C
@@ -84,3 +85,18 @@ def written_report(spark: SparkSession, report: DataFrame, path: str, fmt: str =
 
 
 __all__ = ["audit_run", "leave_check_rewrite", "written_report"]
+
+
+def report_workbook_export(spark: SparkSession, checked: DataFrame, path: str) -> DataFrame:
+    """Write the leave-checked report as one workbook and return its rows read back.
+
+    Sheets follow the sheet order (regions ascending, schools first); a
+    sheet name repeated by the 31-character cut gets a numbered suffix.
+    """
+    from rollcall.plans.ingest import ingest_report_workbooks
+    from rollcall.sources.workbook_writer import write_workbook
+    work = new_work_dir(spark, "workbook-export")
+    write_workbook(spark, checked, P.sheet_index(checked), path, work)
+    files = spark.read.format("binaryFile").load(path).select(
+        F.regexp_extract("path", "[^/]+$", 0).alias("file_name"), "content")
+    return ingest_report_workbooks(files)

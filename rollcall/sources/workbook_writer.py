@@ -1,0 +1,135 @@
+"""Writing the annotated report as one XLSX workbook, a sheet per region and kind.
+
+Executors render the sheet rows as XML fragments in parallel (inline
+strings, so no shared string table is needed and fragments are
+independent); the fragments are written to a Parquet folder.  The Spark
+driver then streams them, one at a time and in sheet order, into the
+workbook's zip archive, so it never holds more than one fragment.  The
+workbook path must be a file-system path the driver can open.
+"""
+
+from __future__ import annotations
+
+import os
+import sys
+import zipfile
+from collections.abc import Iterator, Sequence
+from xml.sax.saxutils import escape
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Data rows one worksheet can hold (the format's row limit minus the header).
+MAX_SHEET_ROWS = 1_048_575
+# Headers of the report sheets, as the leave check reads them.
+SCHOOL_HEADERS = ["DRE", "Municipio", "UNIDADE ESCOLAR", "NOME", "MATRICULA", "VINCULO", "MF", "DataFrequencia",
+                  "SALDOFALTANTE", "Licença"]
+ADMIN_HEADERS = ["DRE", "Municipio", "SETOR", "NOME", "MATRICULA", "VINCULO", "MF", "DataFrequencia",
+                 "SALDOFALTANTE", "Licença"]
+VALUE_COLUMNS = ["dre", "municipio", "unit", "nome", "matricula", "vinculo", "mf", "day", "saldo_faltante",
+                 "licenca"]
+_NUMERIC = {"matricula", "vinculo"}
+_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+
+
+def _cell(value, numeric: bool) -> str:
+    if value is None or (isinstance(value, float) and pd.isna(value)):
+        return "<c/>"
+    if numeric:
+        return f"<c><v>{int(value)}</v></c>"
+    return f'<c t="inlineStr"><is><t xml:space="preserve">{escape(str(value))}</t></is></c>'
+
+
+def _row(values: Sequence) -> str:
+    return "<row>" + "".join(_cell(v, c in _NUMERIC) for c, v in zip(VALUE_COLUMNS, values)) + "</row>"
+
+
+def _render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for part, batch in enumerate(batches):
+        out = []
+        for position, rows in batch.groupby("position", sort=False):
+            xml = "".join(_row(r) for r in rows[VALUE_COLUMNS].itertuples(index=False, name=None))
+            out.append((int(position), int(rows["_task"].iloc[0]), part, xml))
+        yield pd.DataFrame(out, columns=["position", "task", "part", "xml"])
+
+
+def _unique_names(names: Sequence[str]) -> list[str]:
+    seen, result = set(), []
+    for name in names:
+        candidate, n = name[:31], 2
+        while candidate in seen:
+            suffix = f" ({n})"
+            candidate, n = name[:31 - len(suffix)] + suffix, n + 1
+        seen.add(candidate)
+        result.append(candidate)
+    return result
+
+
+def write_workbook(spark: SparkSession, checked: DataFrame, index: DataFrame, path: str, work: str) -> str:
+    """Write ``checked`` (leave-checked report rows) to the workbook ``path``.
+
+    ``index`` gives each (dre, kind) its sheet name and position.  Days are
+    written day-first.  A sheet with more rows than a worksheet holds is an
+    error rather than being cut.
+    """
+    sheets = index.orderBy("position").collect()          # one row per sheet
+    sizes = {(r["dre"], r["kind"]): r["n"] for r in checked.groupBy("dre", "kind").count().withColumnRenamed(
+        "count", "n").collect()}
+    too_big = [k for k, n in sizes.items() if n > MAX_SHEET_ROWS]
+    if too_big:
+        raise ValueError(f"sheets exceed the worksheet row limit: {too_big}")
+    rows = (checked.join(F.broadcast(index.select("dre", "kind", "position")), ["dre", "kind"])
+            .select("position", "dre", "municipio", "unit", "nome", "matricula", "vinculo", "mf",
+                    F.date_format("data_frequencia", "dd/MM/yyyy").alias("day"), "saldo_faltante", "licenca",
+                    F.spark_partition_id().alias("_task")))
+    fragments = os.path.join(work, "fragments")
+    rows.mapInPandas(_render, "position int, task int, part int, xml string").write.mode("overwrite") \
+        .parquet(fragments)
+    names = _unique_names([r["sheet"] for r in sheets])
+    kinds = [r["kind"] for r in sheets]
+    ordered = spark.read.parquet(fragments).orderBy("position", "task", "part")
+    os.makedirs(os.path.dirname(path) or ".", exist_ok=True)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+        _static_parts(z, names)
+        stream = ordered.toLocalIterator()
+        pending = next(stream, None)
+        for i, (name, kind) in enumerate(zip(names, kinds), start=1):
+            headers = SCHOOL_HEADERS if kind == "school" else ADMIN_HEADERS
+            with z.open(f"xl/worksheets/sheet{i}.xml", "w", force_zip64=True) as f:
+                f.write(f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><worksheet xmlns="{_NS}">'
+                        f'<sheetData>'.encode())
+                f.write(("<row>" + "".join(_cell(h, False) for h in headers) + "</row>").encode())
+                while pending is not None and pending["position"] == i:
+                    f.write(pending["xml"].encode())
+                    pending = next(stream, None)
+                f.write(b"</sheetData></worksheet>")
+    return path
+
+
+def _static_parts(z: zipfile.ZipFile, names: Sequence[str]) -> None:
+    sheets = "".join(f'<sheet name="{escape(n)}" sheetId="{i}" r:id="rId{i}"/>' for i, n in enumerate(names, 1))
+    rels = "".join(f'<Relationship Id="rId{i}" Type="http://schemas.openxmlformats.org/officeDocument/2006/'
+                   f'relationships/worksheet" Target="worksheets/sheet{i}.xml"/>' for i in range(1, len(names) + 1))
+    overrides = "".join(f'<Override PartName="/xl/worksheets/sheet{i}.xml" ContentType="application/'
+                        f'vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
+                        for i in range(1, len(names) + 1))
+    head = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+    z.writestr("[Content_Types].xml", head +
+               '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
+               '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+               '<Default Extension="xml" ContentType="application/xml"/>'
+               '<Override PartName="/xl/workbook.xml" ContentType="application/'
+               'vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>' + overrides + '</Types>')
+    z.writestr("_rels/.rels", head +
+               '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+               '<Relationship Id="rId0" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/'
+               'officeDocument" Target="xl/workbook.xml"/></Relationships>')
+    z.writestr("xl/workbook.xml", head + f'<workbook xmlns="{_NS}" xmlns:r="http://schemas.openxmlformats.org/'
+               f'officeDocument/2006/relationships"><sheets>{sheets}</sheets></workbook>')
+    z.writestr("xl/_rels/workbook.xml.rels", head +
+               '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+               + rels + '</Relationships>')
