@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rollcall.functions import parse_day_first
 from rollcall.schemas import ANNOTATED_COLUMNS, REPORT_COLUMNS
 
 # Writer tasks per sheet: a large sheet is spread over this many tasks,
@@ -22,10 +23,18 @@ def report_schema(columns) -> T.StructType:
     return T.StructType([T.StructField(c, _TYPES.get(c, T.StringType()), True) for c in columns])
 
 
+def _csv_day(c: str) -> F.Column:
+    """A day as day-first text, with the time of day only when it is not midnight."""
+    midnight = F.date_format(F.col(c), "HH:mm:ss") == "00:00:00"
+    return F.when(midnight, F.date_format(F.col(c), "dd/MM/yyyy")) \
+        .otherwise(F.date_format(F.col(c), "dd/MM/yyyy HH:mm:ss"))
+
+
 def _csv_options(day_first: bool) -> dict[str, str]:
-    options = {"header": "true", "nullValue": "", "emptyValue": '""', "quote": '"', "escape": '"',
-               "encoding": "UTF-8"}
-    options["timestampNTZFormat"] = "dd/MM/yyyy" if day_first else "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    # Nulls are written as \N and empty text as "", and no white space is
+    # trimmed, so every value reads back as written.
+    options = {"header": "true", "nullValue": "\\N", "quote": '"', "escape": '"', "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     return options
 
 
@@ -36,7 +45,9 @@ def write_report(df: DataFrame, path: str, fmt: str = "parquet", day_first_dates
     never appended to; files appear only when the job commits.  Rows are
     shuffled by sheet and a hash split, so a large sheet is written by
     several tasks and a small one by few.  CSV keeps nulls apart from empty
-    text; with ``day_first_dates``, CSV days are written as ``dd/MM/yyyy``.
+    text.  CSV days are text: ``yyyy-MM-dd HH:mm:ss``, or with
+    ``day_first_dates`` ``dd/MM/yyyy`` (plus `` HH:mm:ss`` when the time is
+    not midnight, so no time is lost); both read back with the day-first rule.
     """
     if fmt not in ("parquet", "csv"):
         raise ValueError(f"unsupported report format: {fmt}")
@@ -44,6 +55,11 @@ def write_report(df: DataFrame, path: str, fmt: str = "parquet", day_first_dates
     spread = df.repartition(F.col("sheet"), split)
     writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("sheet")
     if fmt == "csv":
+        if "data_frequencia" in df.columns:
+            rendered = _csv_day("data_frequencia") if day_first_dates else \
+                F.date_format("data_frequencia", "yyyy-MM-dd HH:mm:ss")
+            spread = spread.withColumn("data_frequencia", rendered)
+            writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("sheet")
         writer.options(**_csv_options(day_first_dates)).csv(path)
     else:
         writer.parquet(path)
@@ -55,11 +71,14 @@ def read_report(spark: SparkSession, path: str, fmt: str = "parquet", columns=No
     if columns is None:
         columns = ANNOTATED_COLUMNS if _has_licenca(spark, path, fmt) else REPORT_COLUMNS
     schema = report_schema([c for c in columns if c != "sheet"] + ["sheet"])
-    reader = spark.read.schema(schema)
     if fmt == "csv":
-        df = reader.options(**_csv_options(day_first_dates)).csv(path)
+        text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) if f.name == "data_frequencia"
+                                    else f for f in schema.fields])
+        df = spark.read.schema(text_schema).options(**_csv_options(day_first_dates)).csv(path)
+        if "data_frequencia" in df.columns:
+            df = df.withColumn("data_frequencia", parse_day_first("data_frequencia"))
     else:
-        df = reader.parquet(path)
+        df = spark.read.schema(schema).parquet(path)
     return df.select(*columns)
 
 
