@@ -30,6 +30,19 @@ def as_text(df: DataFrame, keep: Iterable[str] = ("source_order",)) -> DataFrame
     return df.select(*[F.col(c) if c in keep else F.col(c).cast("string").alias(c) for c in df.columns])
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread ``df`` over the session's cores when it arrives in fewer splits.
+
+    An export stored as one unsplittable file would otherwise be cleaned by
+    a single task; a large export already has at least as many splits as
+    cores and is returned unchanged, with no shuffle added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def read_export(spark: SparkSession, folder: str, name: str, text: bool = True) -> DataFrame:
     """Read export ``name`` from ``folder/name.parquet`` with its required columns.
 
@@ -39,7 +52,7 @@ def read_export(spark: SparkSession, folder: str, name: str, text: bool = True)
     """
     columns = EXPORTS[name]
     df = require_columns(spark.read.parquet(os.path.join(folder, f"{name}.parquet")), columns, name)
-    df = df.select(*columns)
+    df = spread(df.select(*columns), columns[0])
     if text and name != "export_files":
         df = as_text(df)
     return df
