@@ -190,3 +190,232 @@ lab AS (
 SELECT r.*, lab.licenca FROM r LEFT JOIN lab
   ON r.matricula = lab.matricula AND r.vinculo = lab.vinculo AND r.data_frequencia = lab.data_frequencia
 """
+
+_TC = f"({CLEAN_TIMECLOCK_SQL})"
+_PERIOD = "BETWEEN TIMESTAMP '2025-03-01 00:00:00' AND TIMESTAMP '2025-03-31 00:00:00'"
+
+POSTED_UNJUSTIFIED_ABSENCES_SQL = f"""
+SELECT u.*, p.frequencia, p.qtd FROM ({UNJUSTIFIED_IN_PERIOD_SQL}) u
+JOIN ({POSTED_ABSENCES_SQL}) p
+  ON p.matricula = u.matricula AND p.vinculo = u.vinculo AND p.data_frequencia = u.data_frequencia
+"""
+
+POSTINGS_WITHOUT_ABSENCE_SQL = f"""
+SELECT p.* FROM ({POSTED_ABSENCES_SQL}) p
+WHERE p.data_frequencia {_PERIOD}
+  AND NOT EXISTS (SELECT 1 FROM ({UNJUSTIFIED_IN_PERIOD_SQL}) u
+                  WHERE p.matricula = u.matricula AND p.vinculo = u.vinculo
+                    AND p.data_frequencia = u.data_frequencia)
+"""
+
+REGION_OF_SECTOR_SQL = f"""
+SELECT setor, {_region('setor')} AS dre, regexp_replace(setor, '^{_WS}+|{_WS}+$', '', 'g') AS unit
+FROM (SELECT DISTINCT setor FROM timeclock WHERE setor IS NOT NULL AND NOT regexp_matches(setor, '^[0-9]'))
+"""
+
+DEFAULT_REGION_SECTORS_SQL = f"""
+SELECT setor, count(*) AS lines FROM timeclock
+WHERE setor IS NOT NULL AND NOT regexp_matches(setor, '^[0-9]') AND {_region('setor')} = 'ORGAO CENTRAL'
+GROUP BY setor
+"""
+
+SCHOOL_SECTOR_LOOKUP_SQL = f"""
+WITH s AS (
+  SELECT setor, {_code("split_part(setor, '-', 1)")} AS cod_setor,
+         CASE WHEN strpos(setor, '-') > 0 THEN substr(setor, strpos(setor, '-') + 1) END AS descricao
+  FROM (SELECT DISTINCT setor FROM timeclock WHERE regexp_matches(setor, '^[0-9]'))
+)
+SELECT s.setor, s.cod_setor, s.descricao, CAST(s.cod_setor AS VARCHAR) || ' - ' || s.descricao AS unit,
+       d.dre, d.municipio,
+       CASE WHEN s.cod_setor IS NULL THEN 'bad_code' WHEN d.dre IS NULL THEN 'no_region' ELSE 'ok' END AS status
+FROM s LEFT JOIN ({SECTOR_DIMENSION_SQL}) d ON s.cod_setor = d.cod_setor
+"""
+
+SHEET_INDEX_SQL = f"""
+SELECT dre, kind, sheet,
+       CAST(row_number() OVER (ORDER BY dre COLLATE "C", CASE WHEN kind = 'school' THEN 0 ELSE 1 END) AS INT)
+         AS position
+FROM (SELECT DISTINCT dre, kind, sheet FROM ({AUDIT_REPORT_SQL}))
+"""
+
+REGION_LIST_SQL = f"SELECT DISTINCT dre FROM ({AUDIT_REPORT_SQL}) WHERE dre IS NOT NULL"
+
+LEAVE_COUNTS_SQL = f"""
+SELECT sheet, count(*) AS rows, count(licenca) AS covered FROM ({LEAVE_CHECK_SQL}) GROUP BY sheet
+UNION ALL
+SELECT NULL, count(*), count(licenca) FROM ({LEAVE_CHECK_SQL})
+"""
+
+LEAVE_COVER_BY_TYPE_SQL = f"""
+SELECT dre, kind, licenca, count(*) AS rows FROM ({LEAVE_CHECK_SQL}) WHERE licenca IS NOT NULL
+GROUP BY dre, kind, licenca
+"""
+
+FALSE_ABSENCES_SQL = f"SELECT * FROM ({LEAVE_CHECK_SQL}) WHERE licenca IS NOT NULL"
+
+ABSENCES_TO_POST_SQL = f"SELECT * EXCLUDE (licenca) FROM ({LEAVE_CHECK_SQL}) WHERE licenca IS NULL"
+
+RELEVANT_LEAVES_SQL = f"""
+SELECT * FROM ({CLEAN_LEAVES_SQL}) l
+WHERE l.matricula IN (SELECT matricula FROM ({AUDIT_REPORT_SQL}))
+"""
+
+ABSENCES_BY_REGION_DAY_SQL = f"""
+SELECT dre, kind, CAST(data_frequencia AS DATE) AS day, count(*) AS rows,
+       count(DISTINCT (matricula, vinculo)) AS jobs
+FROM ({AUDIT_REPORT_SQL}) GROUP BY ALL
+"""
+
+JOB_ABSENCE_TOTALS_SQL = f"""
+SELECT matricula, vinculo, count(*) AS absences, count(DISTINCT data_frequencia) AS days,
+       count(licenca) AS covered, min(data_frequencia) AS first_day, max(data_frequencia) AS last_day,
+       count(DISTINCT dre) AS regions
+FROM ({LEAVE_CHECK_SQL}) GROUP BY matricula, vinculo
+"""
+
+TOP_UNITS_BY_ABSENCES_SQL = f"""
+SELECT dre, CAST(rank AS INT) AS rank, kind, unit, rows FROM (
+  SELECT dre, kind, unit, rows,
+         row_number() OVER (PARTITION BY dre ORDER BY rows DESC, kind, unit COLLATE "C" NULLS LAST) AS rank
+  FROM (SELECT dre, kind, unit, count(*) AS rows FROM ({AUDIT_REPORT_SQL}) GROUP BY ALL)
+) WHERE rank <= 10
+"""
+
+REPORT_SUMMARY_SQL = f"""
+WITH r AS ({AUDIT_REPORT_SQL})
+SELECT (SELECT count(DISTINCT dre) FROM r) AS regions,
+       (SELECT count(*) FROM (SELECT DISTINCT dre, kind FROM r)) AS sheets,
+       (SELECT count(*) FROM r) AS rows,
+       (SELECT count(*) FROM r WHERE kind = 'school') AS school_rows,
+       (SELECT count(*) FROM r WHERE kind = 'admin') AS admin_rows,
+       (SELECT count(*) FROM ({AUDIT_REJECTS_SQL})) AS rejects,
+       (SELECT count(licenca) FROM ({LEAVE_CHECK_SQL})) AS covered
+"""
+
+ID_TEXT_VALUES_SQL = f"""
+SELECT text, {_id('text')} AS value FROM (
+  SELECT matricula AS text FROM timeclock UNION SELECT vinculo FROM timeclock
+  UNION SELECT numfunc FROM postings UNION SELECT numvinc FROM postings
+  UNION SELECT func FROM leaves UNION SELECT vinc FROM leaves
+) WHERE text IS NOT NULL
+"""
+
+DAY_FIRST_DATES_SQL = f"""
+SELECT text, {_day_first('text')} AS parsed FROM (
+  SELECT data_frequencia AS text FROM timeclock UNION SELECT dtini FROM postings
+  UNION SELECT data_inicial FROM leaves UNION SELECT data_final FROM leaves
+) WHERE text IS NOT NULL
+"""
+
+TIMECLOCK_QUALITY_SQL = f"""
+WITH t AS (
+  SELECT *, row_number() OVER (PARTITION BY setor, nome, matricula, vinculo, mf, data_frequencia,
+                                            hora_executada, saldo_faltante ORDER BY source_order) AS copy_no
+  FROM timeclock
+)
+SELECT export_name, count(*) AS lines,
+       count(*) FILTER (WHERE {_id('matricula')} = 0) AS bad_matricula,
+       count(*) FILTER (WHERE {_id('vinculo')} = 0) AS bad_vinculo,
+       count(*) FILTER (WHERE data_frequencia IS NULL) AS null_date,
+       count(*) FILTER (WHERE data_frequencia IS NOT NULL AND {_day_first('data_frequencia')} IS NULL) AS bad_date,
+       count(*) FILTER (WHERE mf IS NULL) AS null_mf,
+       count(*) FILTER (WHERE setor IS NULL) AS null_setor,
+       count(*) FILTER (WHERE copy_no > 1) AS repeated
+FROM t GROUP BY export_name
+"""
+
+REPEATED_TIMECLOCK_LINES_SQL = """
+SELECT setor, nome, matricula, vinculo, mf, data_frequencia, hora_executada, saldo_faltante,
+       count(*) AS copies, min(source_order) AS first_order, list_sort(list(DISTINCT export_name)) AS exports
+FROM timeclock
+GROUP BY setor, nome, matricula, vinculo, mf, data_frequencia, hora_executada, saldo_faltante
+HAVING count(*) >= 2
+"""
+
+POSTINGS_QUALITY_SQL = f"""
+WITH p AS (
+  SELECT *, frequencia IN ('8 - FALTA INJUSTIFICADA', '34 - FALTA INJUSTIFICADA PROPORCIONAL') AS kept
+  FROM postings
+)
+SELECT count(*) AS rows, count(*) FILTER (WHERE kept) AS kept,
+       count(*) FILTER (WHERE frequencia IS NOT NULL AND NOT kept) AS other_code,
+       count(*) FILTER (WHERE frequencia IS NULL) AS null_code,
+       count(*) FILTER (WHERE kept AND {_day_first('dtini')} IS NULL) AS bad_date,
+       count(*) FILTER (WHERE kept AND NOT coalesce(regexp_full_match(quantidade,
+           '\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*'), FALSE)) AS bad_quantity,
+       count(*) FILTER (WHERE kept) - (SELECT count(*) FROM ({POSTED_ABSENCES_SQL})) AS repeated_keys
+FROM p
+"""
+
+LEAVE_QUALITY_SQL = f"""
+WITH l AS (
+  SELECT *, row_number() OVER (PARTITION BY func, vinc, tipo, data_inicial, data_final ORDER BY source_order) AS n,
+         {_day_first('data_inicial')} AS s, {_day_first('data_final')} AS e
+  FROM leaves
+)
+SELECT count(*) AS rows, count(*) FILTER (WHERE s IS NULL) AS null_start, count(*) FILTER (WHERE e IS NULL) AS null_end,
+       count(*) FILTER (WHERE e < s) AS reversed,
+       count(*) FILTER (WHERE func IS NULL OR vinc IS NULL OR {_id('func')} = 0 OR {_id('vinc')} = 0) AS bad_id,
+       count(*) FILTER (WHERE tipo IS NULL) AS null_tipo, count(*) FILTER (WHERE n > 1) AS repeated
+FROM l
+"""
+
+OVERLAPPING_LEAVES_SQL = f"""
+WITH l AS (SELECT * FROM ({CLEAN_LEAVES_SQL})
+           WHERE data_inicial IS NOT NULL AND data_final IS NOT NULL AND data_inicial <= data_final)
+SELECT a.matricula, a.vinculo, a.source_order AS first_order, b.source_order AS second_order,
+       a.tipo AS first_tipo, b.tipo AS second_tipo,
+       greatest(a.data_inicial, b.data_inicial) AS overlap_start, least(a.data_final, b.data_final) AS overlap_end
+FROM l a JOIN l b ON a.matricula = b.matricula AND a.vinculo = b.vinculo AND a.source_order < b.source_order
+ AND greatest(a.data_inicial, b.data_inicial) <= least(a.data_final, b.data_final)
+"""
+
+POSTED_ABSENCES_ON_LEAVE_SQL = f"""
+WITH p AS (SELECT * FROM ({POSTED_ABSENCES_SQL}) WHERE data_frequencia {_PERIOD}),
+l AS ({CLEAN_LEAVES_SQL})
+SELECT p.matricula, p.vinculo, p.data_frequencia, p.frequencia, p.qtd,
+       min(struct_pack(o := l.source_order, t := l.tipo)).t AS licenca
+FROM p JOIN l ON p.matricula = l.matricula AND p.vinculo = l.vinculo
+ AND l.data_inicial IS NOT NULL AND l.data_final IS NOT NULL
+ AND l.data_inicial <= p.data_frequencia AND p.data_frequencia <= l.data_final
+GROUP BY ALL
+"""
+
+MULTI_TYPE_LEAVE_COVER_SQL = f"""
+WITH r AS ({AUDIT_REPORT_SQL}), l AS ({CLEAN_LEAVES_SQL}),
+t AS (
+  SELECT p.matricula, p.vinculo, p.data_frequencia, list_sort(list(DISTINCT l.tipo)) AS leave_types
+  FROM (SELECT DISTINCT matricula, vinculo, data_frequencia FROM r) p
+  JOIN l ON p.matricula = l.matricula AND p.vinculo = l.vinculo AND l.tipo IS NOT NULL
+   AND l.data_inicial IS NOT NULL AND l.data_final IS NOT NULL
+   AND l.data_inicial <= p.data_frequencia AND p.data_frequencia <= l.data_final
+  GROUP BY ALL
+)
+SELECT r.* EXCLUDE (sheet), t.leave_types FROM r JOIN t
+  ON r.matricula = t.matricula AND r.vinculo = t.vinculo AND r.data_frequencia = t.data_frequencia
+WHERE len(t.leave_types) >= 2
+"""
+
+POSTING_RATE_BY_MONTH_SQL = f"""
+WITH t AS (SELECT * FROM {_TC} WHERE contains(mf, 'INJUSTIFICADA') AND data_frequencia IS NOT NULL),
+m AS (
+  SELECT CAST(date_trunc('month', t.data_frequencia) AS DATE) AS month,
+         CASE WHEN setor IS NULL THEN 'none' WHEN regexp_matches(setor, '^[0-9]') THEN 'school' ELSE 'admin' END
+           AS kind,
+         p.matricula IS NOT NULL AS posted
+  FROM t LEFT JOIN ({POSTED_ABSENCES_SQL}) p
+    ON p.matricula = t.matricula AND p.vinculo = t.vinculo AND p.data_frequencia = t.data_frequencia
+)
+SELECT month, kind, count(*) AS lines, count(*) FILTER (WHERE posted) AS posted,
+       count(*) FILTER (WHERE NOT posted) AS unposted, count(*) FILTER (WHERE posted) / count(*) AS rate
+FROM m GROUP BY month, kind
+"""
+
+SECTOR_CODE_COLLISIONS_SQL = f"""
+WITH c AS (SELECT *, CASE WHEN code_column = 'cod_lotacao_seap' THEN 0 ELSE 1 END AS pr
+           FROM ({UNIT_CODE_CANDIDATES_SQL}))
+SELECT cod_setor, count(*) AS candidates, count(DISTINCT (dre, municipio, lotacao)) AS variants,
+       min(struct_pack(p := pr, o := source_order, c := code_column)).o AS winner_source_order,
+       min(struct_pack(p := pr, o := source_order, c := code_column)).c AS winner_column
+FROM c GROUP BY cod_setor HAVING count(*) >= 2
+"""

@@ -19,6 +19,33 @@ CASES = [
     ("audit_report", R.AUDIT_REPORT_SQL),
     ("audit_rejects", R.AUDIT_REJECTS_SQL),
     ("leave_check", R.LEAVE_CHECK_SQL),
+    ("posted_unjustified_absences", R.POSTED_UNJUSTIFIED_ABSENCES_SQL),
+    ("postings_without_absence", R.POSTINGS_WITHOUT_ABSENCE_SQL),
+    ("region_of_sector", R.REGION_OF_SECTOR_SQL),
+    ("default_region_sectors", R.DEFAULT_REGION_SECTORS_SQL),
+    ("school_sector_lookup", R.SCHOOL_SECTOR_LOOKUP_SQL),
+    ("sheet_index", R.SHEET_INDEX_SQL),
+    ("region_list", R.REGION_LIST_SQL),
+    ("leave_counts", R.LEAVE_COUNTS_SQL),
+    ("leave_cover_by_type", R.LEAVE_COVER_BY_TYPE_SQL),
+    ("false_absences", R.FALSE_ABSENCES_SQL),
+    ("absences_to_post", R.ABSENCES_TO_POST_SQL),
+    ("relevant_leaves", R.RELEVANT_LEAVES_SQL),
+    ("absences_by_region_day", R.ABSENCES_BY_REGION_DAY_SQL),
+    ("job_absence_totals", R.JOB_ABSENCE_TOTALS_SQL),
+    ("top_units_by_absences", R.TOP_UNITS_BY_ABSENCES_SQL),
+    ("report_summary", R.REPORT_SUMMARY_SQL),
+    ("id_text_values", R.ID_TEXT_VALUES_SQL),
+    ("day_first_dates", R.DAY_FIRST_DATES_SQL),
+    ("timeclock_quality", R.TIMECLOCK_QUALITY_SQL),
+    ("repeated_timeclock_lines", R.REPEATED_TIMECLOCK_LINES_SQL),
+    ("postings_quality", R.POSTINGS_QUALITY_SQL),
+    ("leave_quality", R.LEAVE_QUALITY_SQL),
+    ("overlapping_leaves", R.OVERLAPPING_LEAVES_SQL),
+    ("posted_absences_on_leave", R.POSTED_ABSENCES_ON_LEAVE_SQL),
+    ("multi_type_leave_cover", R.MULTI_TYPE_LEAVE_COVER_SQL),
+    ("posting_rate_by_month", R.POSTING_RATE_BY_MONTH_SQL),
+    ("sector_code_collisions", R.SECTOR_CODE_COLLISIONS_SQL),
 ]
 
 
