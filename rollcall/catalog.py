@@ -24,7 +24,7 @@ from rollcall.plans import quality as Q
 from rollcall.plans import reports as P
 from rollcall.plans import run as R
 from rollcall.plans import sectors as S
-from rollcall.session import new_work_dir
+from rollcall.session import new_work_dir, shared_dir
 from rollcall.sources.tables import Exports
 
 DEFAULT_START = "2025-03-01"
@@ -253,9 +253,10 @@ def sheet_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Run counts of the audit."""
+    """Run counts of the audit; the placed absences are checkpointed and read three times."""
     x = Exports(spark, folder)
-    placed = _placed(spark, x)
+    shared_dir(spark)
+    placed = _placed(spark, x).checkpoint()
     report = A.audit_report(placed)
     return P.report_summary(report, A.audit_rejects(placed), L.leave_check(report, C.clean_leaves(x.leaves)))
 

@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.session import shared_dir
+
 # Levels of the decomposition: 2 ** LEVELS microseconds exceed year 9999.
 LEVELS = 59
 
@@ -65,16 +67,23 @@ def _valid_intervals(intervals: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def first_cover(points: DataFrame, intervals: DataFrame, keys: Sequence[str], at: str,
-                start: str, end: str, order: str, value: str, out: str = "cover") -> DataFrame:
+                start: str, end: str, order: str, value: str, out: str = "cover",
+                checkpoint_points: bool = True) -> DataFrame:
     """Label each point with the covering interval that comes first in ``order``.
 
     A point ``(keys, at)`` is covered by an interval of the same keys when
     ``start <= at <= end``; intervals with a null or reversed bound cover
     nothing.  Adds ``out``, a struct ``(order, value)`` of the first cover,
     null when no interval covers the point.  The row count of ``points`` is
-    unchanged, and duplicate points keep their duplicates.
+    unchanged, and duplicate points keep their duplicates.  The points are
+    read twice (for the distinct probes and for the final join), so by
+    default they are checkpointed once to the shared checkpoint folder
+    rather than recomputed from their sources.
     """
     keys = list(keys)
+    if checkpoint_points:
+        shared_dir(points.sparkSession)
+        points = points.checkpoint()
     blocks = (_interval_blocks(
         _valid_intervals(intervals, start, end).select(
             *keys, ntz_micros(F.col(start)).alias("_lo"), ntz_micros(F.col(end)).alias("_hi"),

@@ -43,20 +43,25 @@ def sheet_name_collisions(index: DataFrame) -> DataFrame:
 def report_summary(report: DataFrame, rejects: DataFrame, checked: DataFrame) -> DataFrame:
     """Run counts of one audit, in one row.
 
-    Each count is its own small aggregate; they meet in a join on a
-    constant key, which pairs single rows only.
+    The three inputs are tagged and unioned, and one aggregation computes
+    every count, so no join pairs the single-row results.
     """
-    one = F.lit(1).alias("_one")
-    main = report.agg(
-        F.count_distinct("dre").alias("regions"),
-        F.count_distinct("dre", "kind").alias("sheets"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("kind") == SCHOOL).alias("school_rows"),
-        F.count_if(F.col("kind") == ADMIN).alias("admin_rows")).select("*", one)
-    rej = rejects.agg(F.count(F.lit(1)).alias("rejects")).select("*", one)
-    cov = checked.agg(F.count("licenca").alias("covered")).select("*", one)
-    joined = main.join(rej, "_one").join(cov, "_one")
-    return joined.select(*[F.col(c).cast("bigint").alias(c) for c in
+    tagged = (report.select(F.lit("report").alias("_part"), "dre", "kind", F.lit(None).cast("string").alias("licenca"))
+              .unionByName(rejects.select(F.lit("reject").alias("_part"), F.lit(None).cast("string").alias("dre"),
+                                          F.lit(None).cast("string").alias("kind"),
+                                          F.lit(None).cast("string").alias("licenca")))
+              .unionByName(checked.select(F.lit("checked").alias("_part"), F.lit(None).cast("string").alias("dre"),
+                                          F.lit(None).cast("string").alias("kind"), "licenca")))
+    in_report = F.col("_part") == "report"
+    counts = tagged.agg(
+        F.count_distinct(F.when(in_report, F.col("dre"))).alias("regions"),
+        F.count_distinct(F.when(in_report, F.struct("dre", "kind"))).alias("sheets"),
+        F.count_if(in_report).alias("rows"),
+        F.count_if(in_report & (F.col("kind") == SCHOOL)).alias("school_rows"),
+        F.count_if(in_report & (F.col("kind") == ADMIN)).alias("admin_rows"),
+        F.count_if(F.col("_part") == "reject").alias("rejects"),
+        F.count_if((F.col("_part") == "checked") & F.col("licenca").isNotNull()).alias("covered"))
+    return counts.select(*[F.col(c).cast("bigint").alias(c) for c in
                            ["regions", "sheets", "rows", "school_rows", "admin_rows", "rejects", "covered"]])
 
 
