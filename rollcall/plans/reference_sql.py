@@ -419,3 +419,54 @@ SELECT cod_setor, count(*) AS candidates, count(DISTINCT (dre, municipio, lotaca
        min(struct_pack(p := pr, o := source_order, c := code_column)).c AS winner_column
 FROM c GROUP BY cod_setor HAVING count(*) >= 2
 """
+
+JOBS_IN_SEVERAL_SECTORS_SQL = f"""
+WITH t AS (SELECT * FROM {_TC} WHERE data_frequencia {_PERIOD})
+SELECT matricula, vinculo, list_sort(list(DISTINCT setor) FILTER (WHERE setor IS NOT NULL)) AS sectors,
+       count(*) AS lines
+FROM t GROUP BY matricula, vinculo
+HAVING count(DISTINCT setor) >= 2
+"""
+
+LEAVE_SPANS_SQL = f"""
+WITH l AS (SELECT matricula, vinculo, data_inicial AS s, data_final AS e FROM ({CLEAN_LEAVES_SQL})
+           WHERE data_inicial IS NOT NULL AND data_final IS NOT NULL AND data_inicial <= data_final),
+m AS (SELECT *, max(e) OVER (PARTITION BY matricula, vinculo ORDER BY s, e
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM l),
+g AS (SELECT *, sum(CASE WHEN reach IS NULL OR s > reach THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY matricula, vinculo ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS span FROM m)
+SELECT matricula, vinculo, min(s) AS span_start, max(e) AS span_end, count(*) AS leaves
+FROM g GROUP BY matricula, vinculo, span
+"""
+
+ABSENCE_STREAKS_SQL = f"""
+WITH d AS (SELECT DISTINCT matricula, vinculo, CAST(data_frequencia AS DATE) AS day FROM ({AUDIT_REPORT_SQL})),
+p AS (SELECT *, lag(day) OVER (PARTITION BY matricula, vinculo ORDER BY day) AS prev FROM d),
+f AS (SELECT *, CASE WHEN prev IS NULL THEN 1
+                     WHEN day - prev = 1 THEN 0
+                     WHEN day - prev = 2 AND dayofweek(prev + 1) IN (0, 6) THEN 0
+                     WHEN day - prev = 3 AND dayofweek(prev + 1) = 6 THEN 0
+                     ELSE 1 END AS starts FROM p),
+r AS (SELECT *, sum(starts) OVER (PARTITION BY matricula, vinculo ORDER BY day ROWS UNBOUNDED PRECEDING) AS run FROM f)
+SELECT matricula, vinculo, min(day) AS streak_start, max(day) AS streak_end, CAST(count(*) AS INT) AS days
+FROM r GROUP BY matricula, vinculo, run
+"""
+
+COLUMN_WIDTH_PROFILE_SQL = f"""
+WITH c AS ({LEAVE_CHECK_SQL}),
+v AS (
+  SELECT sheet, name AS column_name, value FROM (
+    SELECT sheet,
+           dre, municipio, unit, nome,
+           CASE WHEN matricula <> 0 THEN CAST(matricula AS VARCHAR) END AS matricula,
+           CASE WHEN vinculo <> 0 THEN CAST(vinculo AS VARCHAR) END AS vinculo,
+           mf, strftime(data_frequencia, '%Y-%m-%d %H:%M:%S') AS data_frequencia, saldo_faltante, licenca
+    FROM c
+  ) UNPIVOT INCLUDE NULLS (value FOR name IN (dre, municipio, unit, nome, matricula, vinculo, mf, data_frequencia,
+                                              saldo_faltante, licenca))
+),
+m AS (SELECT sheet, column_name, max(length(value)) FILTER (WHERE value <> '') AS longest FROM v GROUP BY ALL)
+SELECT sheet, column_name, CAST(greatest(coalesce(longest, 0), length(column_name)) AS INT) AS max_length,
+       CAST(greatest(coalesce(longest, 0), length(column_name)) + 2 AS DOUBLE) * 1.2 AS width
+FROM m
+"""

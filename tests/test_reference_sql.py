@@ -46,6 +46,10 @@ CASES = [
     ("multi_type_leave_cover", R.MULTI_TYPE_LEAVE_COVER_SQL),
     ("posting_rate_by_month", R.POSTING_RATE_BY_MONTH_SQL),
     ("sector_code_collisions", R.SECTOR_CODE_COLLISIONS_SQL),
+    ("jobs_in_several_sectors", R.JOBS_IN_SEVERAL_SECTORS_SQL),
+    ("leave_spans", R.LEAVE_SPANS_SQL),
+    ("absence_streaks", R.ABSENCE_STREAKS_SQL),
+    ("column_width_profile", R.COLUMN_WIDTH_PROFILE_SQL),
 ]
 
 
