@@ -470,3 +470,20 @@ SELECT sheet, column_name, CAST(greatest(coalesce(longest, 0), length(column_nam
        CAST(greatest(coalesce(longest, 0), length(column_name)) + 2 AS DOUBLE) * 1.2 AS width
 FROM m
 """
+
+_MONTHLY_UNPOSTED = f"""
+SELECT t.*, CAST(date_trunc('month', t.data_frequencia) AS DATE) AS month FROM {_TC} t
+WHERE contains(t.mf, 'INJUSTIFICADA') AND t.data_frequencia IS NOT NULL
+  AND t.data_frequencia <= CAST(last_day(CAST(t.data_frequencia AS DATE)) AS TIMESTAMP)
+  AND NOT EXISTS (SELECT 1 FROM ({POSTED_ABSENCES_SQL}) p
+                  WHERE p.matricula = t.matricula AND p.vinculo = t.vinculo
+                    AND p.data_frequencia = t.data_frequencia)
+"""
+
+MONTHLY_AUDIT_REPORT_SQL = _PLACED.replace(f"WITH u AS ({UNPOSTED_ABSENCES_SQL}),",
+                                           f"WITH u AS ({_MONTHLY_UNPOSTED}),") + """
+SELECT DISTINCT month,
+  substr(CASE WHEN kind = 'school' THEN replace(dre, 'DRE', 'ESCOLA') ELSE dre END, 1, 31) AS sheet,
+  kind, dre, municipio, unit, nome, matricula, vinculo, mf, data_frequencia, saldo_faltante
+FROM placed WHERE status = 'ok'
+"""

@@ -50,6 +50,7 @@ CASES = [
     ("leave_spans", R.LEAVE_SPANS_SQL),
     ("absence_streaks", R.ABSENCE_STREAKS_SQL),
     ("column_width_profile", R.COLUMN_WIDTH_PROFILE_SQL),
+    ("monthly_audit_report", R.MONTHLY_AUDIT_REPORT_SQL),
 ]
 
 
