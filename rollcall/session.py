@@ -39,8 +39,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        jsc = spark.sparkContext._jsc
-        current = jsc.sc().getCheckpointDir()
+        current = spark.sparkContext._jsc.sc().getCheckpointDir()
         if current.isDefined():
             configured = current.get()
     if configured:

@@ -37,8 +37,12 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     a single task; a large export already has at least as many splits as
     cores and is returned unchanged, with no shuffle added.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan's own splits
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, key)
 
