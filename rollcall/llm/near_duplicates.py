@@ -7,8 +7,10 @@ coordinate is filled even for a set of one shingle. Runs of coordinates are
 bands; sets that share a band are candidates, and whole sets decide.
 
 A band may be shared by a large part of the corpus. Its members are therefore
-compared with one pivot, not with each other, and only members that are still in
-different groups afterwards are compared again.
+compared with one pivot, not with each other. Two of them that stay in different
+groups can still be near in two ways only: they share a shingle that the pivot
+lacks, which makes it a narrower band, or all they share lies in the pivot, which
+their sizes can rule out. No candidate is dropped on any other ground.
 """
 
 from __future__ import annotations
@@ -26,8 +28,6 @@ from rollcall.session import shared_dir
 
 SHINGLE_WORDS = 5
 _BINS, _BAND = 128, 4
-#: Rounds in which bands of unlike groups are compared with another pivot before all their remaining pairs are.
-_PIVOT_ROUNDS = 2
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -86,18 +86,59 @@ def sketches(documents: DataFrame) -> DataFrame:
     return documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(make, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
 
 
-def confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose whole shingle sets are at least ``percent`` similar."""
+def compared(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Compare the whole shingle sets of ``pivot`` and ``doc_id`` in each pair.
+
+    Returns whether they are ``near``, the ``size`` of the document's set, how
+    many shingles are ``common``, and those of the document ``outside`` the pivot.
+    """
+    names = ["pivot", "doc_id", "near", "size", "common", "outside"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in slices(batch, "text_a", 1 << 20)):
-            (left, i), (right, j) = (shingle_sets(part.column(x)) for x in ("text_a", "text_b"))
-            both = np.array([len(np.intersect1d(left[i[k] : i[k + 1]], right[j[k] : j[k + 1]], assume_unique=True)) for k in range(part.num_rows)])
-            near = 100 * both >= percent * (np.diff(i) + np.diff(j) - both)
-            yield part.select(["a", "b"]).filter(pa.array(near))
+        for part in (part for batch in batches for part in slices(batch, "text", 1 << 20)):
+            (left, i), (right, j) = (shingle_sets(part.column(x)) for x in ("pivot_text", "text"))
+            outside = [np.setdiff1d(right[j[k] : j[k + 1]], left[i[k] : i[k + 1]], assume_unique=True) for k in range(part.num_rows)]
+            sizes, first = np.diff(j), np.cumsum([0, *map(len, outside)])
+            common = sizes - np.diff(first)
+            near = 100 * common >= percent * (np.diff(i) + sizes - common)
+            lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(np.concatenate(outside).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([part.column("pivot"), part.column("doc_id"), *map(pa.array, (near, sizes, common)), lists], names)
+
+    pivots = texts.select(F.col("doc_id").alias("pivot"), F.col("text").alias("pivot_text"))
+    joined = pairs.join(pivots, "pivot").join(texts, "doc_id").select("pivot", "doc_id", "pivot_text", "text")
+    return joined.mapInArrow(compare, "pivot long, doc_id long, near boolean, size long, common long, outside array<long>")
+
+
+def _pivot_pairs(bands: DataFrame) -> DataFrame:
+    """Pair each member of a band with the member that shares most bands with others."""
+    shared = bands.join(bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band")
+    popular = shared.groupBy("doc_id").agg(F.sum("n").alias("weight"))
+    ranked = shared.join(popular, "doc_id").select("band", "doc_id", "weight")
+    pivots = ranked.groupBy("band").agg(F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("pivot"))
+    return ranked.join(pivots, "band").where("pivot <> doc_id").select("pivot", "doc_id").distinct()
+
+
+def _pairs_by_size(seen: DataFrame, percent: int) -> DataFrame:
+    """Pairs that may be near although all they share lies in their pivot.
+
+    They then share no more than either has in common with the pivot, which must
+    suffice for the size of both.
+    """
+    most = F.floor((100 + percent) * F.col("common") / percent).cast("long") - F.col("size")
+    sized = seen.select("pivot", "doc_id", "component", "size", most.alias("most"))
+    least = F.ceil(F.col("size") * percent / 100).cast("long")
+    larger = sized.withColumn("fits", F.least("size", "most")).where(F.col("fits") >= least)
+    larger = larger.select("pivot", F.col("doc_id").alias("other"), F.col("component").alias("apart"), F.col("size").alias("needs"), F.explode(F.sequence(least, "fits")).alias("size"))
+    return larger.join(sized, ["pivot", "size"]).where("needs <= most and component <> apart").select(F.least("other", "doc_id").alias("pivot"), F.greatest("other", "doc_id").alias("doc_id"))
+
 
-    texts = [documents.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"]
-    return pairs.join(texts[0], "a").join(texts[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+def _pairs_by_shingle(seen: DataFrame) -> DataFrame:
+    """Pairs in different groups that share a shingle which their pivot lacks."""
+    narrow = seen.select("pivot", "doc_id", "component", F.explode("outside").alias("shingle"))
+    split = narrow.groupBy("pivot", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    narrow = narrow.join(split.select("pivot", "shingle"), ["pivot", "shingle"])
+    other = narrow.select("pivot", "shingle", F.col("doc_id").alias("other"), F.col("component").alias("apart"))
+    return narrow.join(other, ["pivot", "shingle"]).where("component < apart").select(F.least("other", "doc_id").alias("pivot"), F.greatest("other", "doc_id").alias("doc_id"))
 
 
 def near_duplicate_groups(spark: SparkSession, documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -115,31 +156,18 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame, percent: in
     sets = made.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
     members = made.select("doc_id", *same).join(sets, same, "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first"))
     bands = made.join(sets.select(F.col("first").alias("doc_id")), "doc_id").select("doc_id", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
-    near = bands.join(shared, "band").checkpoint()
-    whole = documents.select("doc_id", "text").join(near.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]).checkpoint()
-
-    def ordered(a: str, b: str, pairs: DataFrame) -> DataFrame:
-        return pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).where("a < b").distinct()
-
-    tested = ordered("pivot", "doc_id", near).checkpoint()
-    links = confirmed(tested, whole, percent).checkpoint()
-    groups = components(spark, links)
-    for turn in range(_PIVOT_ROUNDS + 1):
-        placed = near.select("band", "doc_id").join(groups, "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-        split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min_by(F.struct("doc_id", "component"), F.xxhash64("doc_id", F.lit(turn))).alias("pivot"))
-        apart = placed.join(split.where("low < high"), "band")
-        if turn < _PIVOT_ROUNDS:
-            pairs = ordered("pivot.doc_id", "doc_id", apart.where("component <> pivot.component"))
-        else:
-            other = apart.select("band", F.col("doc_id").alias("other"), F.col("component").alias("other_component"))
-            pairs = ordered("other", "doc_id", apart.join(other, "band").where("component < other_component"))
-        pairs = pairs.join(tested, ["a", "b"], "left_anti").checkpoint()
-        if pairs.isEmpty():
-            continue
-        tested, links = tested.union(pairs), links.union(confirmed(pairs, whole, percent)).checkpoint()
-        groups = components(spark, links)
-    found = members.join(groups.withColumnRenamed("doc_id", "first"), "first", "left")
+    pairs = _pivot_pairs(bands).checkpoint()
+    ends = pairs.select("doc_id").union(pairs.select("pivot")).distinct()
+    texts = documents.select("doc_id", "text").join(ends, "doc_id").dropDuplicates(["doc_id"]).checkpoint()
+    seen = compared(pairs, texts, percent).checkpoint()
+    links = seen.where("near").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
+    seen = seen.join(components(spark, links), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    apart = seen.groupBy("pivot").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    seen = seen.join(apart.select("pivot"), "pivot").checkpoint()
+    rest = _pairs_by_size(seen, percent).union(_pairs_by_shingle(seen)).distinct()
+    more = compared(rest, texts, percent).where("near").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
+    links = links.union(more).checkpoint()
+    found = members.join(components(spark, links).withColumnRenamed("doc_id", "first"), "first", "left")
     found = found.select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
