@@ -133,12 +133,17 @@ def _pairs_by_size(seen: DataFrame, percent: int) -> DataFrame:
 
 
 def _pairs_by_shingle(seen: DataFrame) -> DataFrame:
-    """Pairs in different groups that share a shingle which their pivot lacks."""
-    narrow = seen.select("pivot", "doc_id", "component", F.explode("outside").alias("shingle"))
-    split = narrow.groupBy("pivot", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    narrow = narrow.join(split.select("pivot", "shingle"), ["pivot", "shingle"])
-    other = narrow.select("pivot", "shingle", F.col("doc_id").alias("other"), F.col("component").alias("apart"))
-    return narrow.join(other, ["pivot", "shingle"]).where("component < apart").select(F.least("other", "doc_id").alias("pivot"), F.greatest("other", "doc_id").alias("doc_id"))
+    """Pairs in different groups that share a shingle which their pivot lacks.
+
+    Two documents with the same main pivot are paired under that one only.
+    """
+    keys = ["pivot", "shingle"]
+    narrow = seen.select("pivot", "doc_id", "component", "main", F.explode("outside").alias("shingle"))
+    split = narrow.groupBy(*keys).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    narrow = narrow.join(split.select(*keys), keys)
+    other = narrow.select(*keys, F.col("doc_id").alias("other"), F.col("component").alias("apart"), F.col("main").alias("other_main"))
+    pairs = narrow.join(other, keys).where("component < apart and (main <> other_main or main = pivot)")
+    return pairs.select(F.least("other", "doc_id").alias("pivot"), F.greatest("other", "doc_id").alias("doc_id"))
 
 
 def near_duplicate_groups(spark: SparkSession, documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -162,8 +167,10 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame, percent: in
     seen = compared(pairs, texts, percent).checkpoint()
     links = seen.where("near").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
     seen = seen.join(components(spark, links), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    apart = seen.groupBy("pivot").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    seen = seen.join(apart.select("pivot"), "pivot").checkpoint()
+    apart = seen.groupBy("pivot").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high")
+    seen = seen.join(apart.select("pivot", "n"), "pivot")
+    main = seen.groupBy("doc_id").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("main"))
+    seen = seen.join(main, "doc_id").checkpoint()
     rest = _pairs_by_size(seen, percent).union(_pairs_by_shingle(seen)).distinct()
     more = compared(rest, texts, percent).where("near").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
     links = links.union(more).checkpoint()
