@@ -132,18 +132,27 @@ def _pairs_by_size(seen: DataFrame, percent: int) -> DataFrame:
     return larger.join(sized, ["pivot", "size"]).where("needs <= most and component <> apart").select(F.least("other", "doc_id").alias("pivot"), F.greatest("other", "doc_id").alias("doc_id"))
 
 
-def _pairs_by_shingle(seen: DataFrame) -> DataFrame:
-    """Pairs in different groups that share a shingle which their pivot lacks.
+def _pairs_by_shingle(seen: DataFrame, percent: int) -> DataFrame:
+    """Pairs in different groups that share enough shingles which their pivot lacks.
 
     Two documents with the same main pivot are paired under that one only.
     """
-    keys = ["pivot", "shingle"]
-    narrow = seen.select("pivot", "doc_id", "component", "main", F.explode("outside").alias("shingle"))
+    keys, own = ["pivot", "shingle"], ["doc_id", "component", "main", "size", "common"]
+    narrow = seen.select("pivot", *own, F.explode("outside").alias("shingle"))
     split = narrow.groupBy(*keys).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     narrow = narrow.join(split.select(*keys), keys)
-    other = narrow.select(*keys, F.col("doc_id").alias("other"), F.col("component").alias("apart"), F.col("main").alias("other_main"))
-    pairs = narrow.join(other, keys).where("component < apart and (main <> other_main or main = pivot)")
-    return pairs.select(F.least("other", "doc_id").alias("pivot"), F.greatest("other", "doc_id").alias("doc_id"))
+    other = narrow.select(*keys, *(F.col(c).alias(f"other_{c}") for c in own))
+    pairs = narrow.join(other, keys).where("component < other_component and (main <> other_main or main = pivot)")
+    pairs = pairs.groupBy("pivot", "doc_id", "other_doc_id", "size", "other_size", "common", "other_common").count()
+    pairs = pairs.where(f"{100 + percent} * (count + least(common, other_common)) >= {percent} * (size + other_size)")
+    return pairs.select(F.least("other_doc_id", "doc_id").alias("pivot"), F.greatest("other_doc_id", "doc_id").alias("doc_id"))
+
+
+def _with_main_pivot(seen: DataFrame) -> DataFrame:
+    """Add each document's ``main`` pivot, the one compared with most documents."""
+    sizes = seen.groupBy("pivot").agg(F.count("*").alias("n"))
+    main = seen.select("pivot", "doc_id").join(sizes, "pivot").groupBy("doc_id").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("main"))
+    return seen.join(main, "doc_id")
 
 
 def near_duplicate_groups(spark: SparkSession, documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -162,17 +171,25 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame, percent: in
     members = made.select("doc_id", *same).join(sets, same, "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first"))
     bands = made.join(sets.select(F.col("first").alias("doc_id")), "doc_id").select("doc_id", F.explode("bands").alias("band"))
     pairs = _pivot_pairs(bands).checkpoint()
-    ends = pairs.select("doc_id").union(pairs.select("pivot")).distinct()
-    texts = documents.select("doc_id", "text").join(ends, "doc_id").dropDuplicates(["doc_id"]).checkpoint()
+    paired = pairs.select("doc_id").union(pairs.select("pivot")).distinct()
+    texts = documents.select("doc_id", "text").join(paired, "doc_id").dropDuplicates(["doc_id"]).checkpoint()
     seen = compared(pairs, texts, percent).checkpoint()
-    links = seen.where("near").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
-    seen = seen.join(components(spark, links), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    apart = seen.groupBy("pivot").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high")
-    seen = seen.join(apart.select("pivot", "n"), "pivot")
-    main = seen.groupBy("doc_id").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("main"))
-    seen = seen.join(main, "doc_id").checkpoint()
-    rest = _pairs_by_size(seen, percent).union(_pairs_by_shingle(seen)).distinct()
-    more = compared(rest, texts, percent).where("near").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
+    ends = [F.col("pivot").alias("a"), F.col("doc_id").alias("b")]
+    links = seen.where("near").select(*ends)
+    groups = components(spark, links)
+    apart = seen.join(groups, "doc_id", "left").groupBy("pivot").agg(F.countDistinct(F.coalesce("component", "doc_id")).alias("n")).where("n > 1")
+    seen = seen.join(apart.select("pivot"), "pivot").checkpoint()
+    # Those that met only a lesser pivot of their kind are compared with that pivot's own main one too.
+    main = _with_main_pivot(seen).select("doc_id", "main").distinct()
+    above = main.select(F.col("doc_id").alias("main"), F.col("main").alias("pivot"))
+    higher = main.join(above, "main").select("pivot", "doc_id").where("pivot <> doc_id").join(seen, ["pivot", "doc_id"], "left_anti")
+    higher = compared(higher, texts, percent).checkpoint()
+    links = links.union(higher.where("near").select(*ends))
+    groups = components(spark, links)
+    seen = seen.union(higher).join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    seen = _with_main_pivot(seen).checkpoint()
+    rest = _pairs_by_size(seen, percent).union(_pairs_by_shingle(seen, percent)).distinct()
+    more = compared(rest, texts, percent).where("near").select(*ends)
     links = links.union(more).checkpoint()
     found = members.join(components(spark, links).withColumnRenamed("doc_id", "first"), "first", "left")
     found = found.select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
