@@ -218,6 +218,12 @@ def multi_type_leave_cover(spark: SparkSession, folder: str) -> DataFrame:
     return L.multi_type_leave_cover(_report(spark, x), C.clean_leaves(x.leaves))
 
 
+def leave_overlap_by_unit(spark: SparkSession, folder: str) -> DataFrame:
+    """Units whose absences fall on leaves of several types, to target the cleanup of the leave register."""
+    x = Exports(spark, folder)
+    return L.leave_overlap_by_unit(_report(spark, x), C.clean_leaves(x.leaves))
+
+
 def overlapping_leaves(spark: SparkSession, folder: str) -> DataFrame:
     """Overlapping leave pairs of one job."""
     return L.overlapping_leaves(C.clean_leaves(Exports(spark, folder).leaves))
@@ -407,7 +413,8 @@ def leave_check_rewrite(spark: SparkSession, folder: str) -> DataFrame:
     return R.leave_check_rewrite(spark, out, C.clean_leaves(Exports(spark, folder).leaves), fmt)
 
 
-def report_workbook_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The leave-checked report written as one workbook, its rows read back."""
-    path = os.path.join(new_work_dir(spark, "report-workbook"), "relatorio_ausencias_export.xlsx")
-    return R.report_workbook_export(spark, leave_check(spark, folder), path)
+def audit_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole audit from raw workbooks and delimited files to the written, leave-annotated report."""
+    start, end = period(spark)
+    return R.audit_run(spark, **I.audit_tables(Exports(spark, folder).export_files),
+                       output=new_work_dir(spark, "audit-from-files"), start=start, end=end)

@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # d/M/yyyy with an optional ' H:mm' or ' H:mm:ss'.
-_DAY_FIRST = r"^\d{1,2}/\d{1,2}/\d{4}( \d{1,2}:[0-5]\d(:[0-5]\d)?)?$"
+_DAY_FIRST = r"^\d{1,2}/\d{1,2}/\d{4}( \d{1,2}:[0-5]\d(:[0-5]\d)?)?\z"
 # yyyy-MM-dd with an optional ' HH:mm:ss'.
-_ISO = r"^\d{4}-\d{2}-\d{2}( \d{2}:[0-5]\d:[0-5]\d)?$"
+_ISO = r"^\d{4}-\d{2}-\d{2}( \d{2}:[0-5]\d:[0-5]\d)?\z"
 
 
 def parse_day_first(c: Column | str) -> Column:

@@ -19,7 +19,9 @@ def to_id(c: Column | str) -> Column:
     each other.
     """
     c = F.col(c) if isinstance(c, str) else c
-    number = F.when(c.rlike(_DECIMAL_TEXT), c.try_cast("decimal(38,10)"))
+    # A decimal keeps ten places and would round the next one up.
+    cut = F.regexp_replace(c, r"(\.\d{10})\d+", "$1")
+    number = F.when(c.rlike(_DECIMAL_TEXT), cut.try_cast("decimal(38,10)"))
     return F.coalesce(number.try_cast("bigint"), F.lit(0).cast("bigint"))
 
 

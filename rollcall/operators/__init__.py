@@ -1,6 +1,5 @@
 """Reusable DataFrame operators: ordered dedup, sized broadcast, interval joins, runs."""
 
-from rollcall.operators.broadcast import sized_broadcast
 from rollcall.operators.first import keep_first
 from rollcall.operators.intervals import (
     covering_values,
@@ -12,5 +11,5 @@ from rollcall.operators.runs import working_day_streaks
 
 __all__ = [
     "covering_values", "first_cover", "keep_first", "merge_spans", "overlapping_pairs",
-    "sized_broadcast", "working_day_streaks",
+    "working_day_streaks",
 ]

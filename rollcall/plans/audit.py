@@ -17,7 +17,6 @@ from rollcall.functions import (
     unit_label,
 )
 from rollcall.functions.text import ADMIN, SCHOOL
-from rollcall.operators import sized_broadcast
 from rollcall.schemas import ABSENCE_KEYS, REJECT_COLUMNS, REPORT_COLUMNS
 
 # Marker text of an unjustified absence; case-sensitive.
@@ -58,7 +57,7 @@ def postings_without_absence(posted: DataFrame, unjustified: DataFrame, start, e
     """Posted absences in the period with no unjustified time-clock absence that job and day."""
     lo, hi = period_bound(start), period_bound(end)
     in_period = posted.where(F.col("data_frequencia").between(lo, hi))
-    return in_period.join(unjustified.select(*ABSENCE_KEYS), ABSENCE_KEYS, "left_anti").select(*posted.columns)
+    return in_period.join(unjustified.select(*ABSENCE_KEYS).distinct(), ABSENCE_KEYS, "left_anti").select(*posted.columns)
 
 
 def place_absences(unposted: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -68,8 +67,8 @@ def place_absences(unposted: DataFrame, dimension: DataFrame) -> DataFrame:
     dimension by the code before the first hyphen; administrative sectors
     get their region from the keyword rules.  ``status`` is ``ok`` for rows
     that belong in the report and otherwise the reason they are rejected.
-    The dimension is one row per workplace code, so it is broadcast once its
-    size has been checked.
+    The dimension has one row per workplace code, and Spark chooses the join
+    by its measured size.
     """
     kind = sector_kind("setor")
     school = kind == SCHOOL
@@ -77,8 +76,8 @@ def place_absences(unposted: DataFrame, dimension: DataFrame) -> DataFrame:
         "*", kind.alias("kind"),
         F.when(school, sector_code("setor")).alias("_code"),
         F.when(school, sector_description("setor")).alias("_desc"))
-    dim = sized_broadcast(dimension.select(F.col("cod_setor").alias("_code"), F.col("dre").alias("_dre"),
-                                           F.col("municipio").alias("_municipio")))
+    dim = dimension.select(F.col("cod_setor").alias("_code"), F.col("dre").alias("_dre"),
+                           F.col("municipio").alias("_municipio"))
     joined = rows.join(dim, "_code", "left")
     is_school = F.col("kind") == SCHOOL
     status = (F.when(F.col("kind").isNull(), "null_sector")

@@ -48,7 +48,7 @@ def absences_to_post(checked: DataFrame) -> DataFrame:
 
 def relevant_leaves(leaves: DataFrame, report: DataFrame) -> DataFrame:
     """Leaves of employees present in the report, matched on employee number only."""
-    return leaves.join(report.select("matricula"), "matricula", "left_semi").select(*leaves.columns)
+    return leaves.join(report.select("matricula").distinct(), "matricula", "left_semi").select(*leaves.columns)
 
 
 def posted_absences_on_leave(posted: DataFrame, leaves: DataFrame, start, end) -> DataFrame:
@@ -60,6 +60,12 @@ def posted_absences_on_leave(posted: DataFrame, leaves: DataFrame, start, end) -
                                              "licenca")
 
 
+def leave_overlap_by_unit(report: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Per unit, how many report absences are covered by leaves of two or more distinct types."""
+    several = multi_type_leave_cover(report, leaves)
+    return several.groupBy("kind", "dre", "unit").agg(F.count(F.lit(1)).alias("absences"))
+
+
 def multi_type_leave_cover(report: DataFrame, leaves: DataFrame) -> DataFrame:
     """Report rows covered by leaves of two or more distinct types, with the types sorted."""
     types = covering_values(report, leaves, JOB_KEYS, "data_frequencia", "data_inicial", "data_final", "tipo",

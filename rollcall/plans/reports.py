@@ -67,11 +67,12 @@ def report_summary(report: DataFrame, rejects: DataFrame, checked: DataFrame) ->
 
 def leave_counts(checked: DataFrame) -> DataFrame:
     """Rows and leave-covered rows per sheet, plus a total row with a null sheet."""
-    return (checked.rollup("sheet")
-            .agg(F.count(F.lit(1)).alias("rows"), F.count("licenca").alias("covered"),
-                 F.grouping("sheet").alias("_total"))
-            .select(F.when(F.col("_total") == 1, F.lit(None).cast("string")).otherwise(F.col("sheet")).alias("sheet"),
-                    "rows", "covered"))
+    counts = checked.rollup("sheet").agg(F.count(F.lit(1)).alias("rows"), F.count("licenca").alias("covered"),
+                                         F.grouping("sheet").alias("_total"))
+    # An empty report has a total row too.
+    none = checked.sparkSession.range(1).selectExpr("cast(null as string) sheet", "0L rows", "0L covered", "1Y _total")
+    summed = counts.unionByName(none).groupBy("sheet", "_total")
+    return summed.agg(F.sum("rows").alias("rows"), F.sum("covered").alias("covered")).drop("_total")
 
 
 def leave_cover_by_type(checked: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from rollcall.plans import leaves as L
 from rollcall.plans import reports as P
 from rollcall.plans import sectors as S
 from rollcall.schemas import ANNOTATED_COLUMNS, EXPORTS, REPORT_COLUMNS
-from rollcall.session import new_work_dir, remove_own_folder, shared_dir
-from rollcall.sources.report_sink import read_report, write_report
+from rollcall.session import is_complete, remove_own_folder, shared_dir
+from rollcall.sources.report_sink import read_report, report_schema, write_report
 from rollcall.sources.tables import as_text, require_columns
 
 REPORT_FOLDER = "report"
@@ -60,21 +60,21 @@ def audit_run(spark: SparkSession, timeclock: DataFrame, postings: DataFrame, or
 def leave_check_rewrite(spark: SparkSession, path: str, leaves: DataFrame, fmt: str = "parquet") -> DataFrame:
     """Replace a written report in place with its leave-annotated form.
 
-    The labelled rows are first written to a fresh folder of this run, and
-    the report folder is overwritten from that copy only once it is
-    complete, so no row is lost although the job replaces what it reads.
-    An existing ``licenca`` column, in any letter case, is replaced.  CSV
-    output writes days as ``dd/MM/yyyy``.  Running it twice gives the same
-    rows.  Returns the rows read back from ``path``.
+    The labelled rows are first written beside the report, to ``<path>-staged``,
+    and the report is overwritten from that copy only once it is complete. If
+    the overwrite stops halfway, the copy stays, and the next run finds the
+    report incomplete and finishes from the copy.  An existing ``licenca``
+    column is replaced.  CSV output writes days as ``dd/MM/yyyy``.  Running it
+    twice gives the same rows.  Returns the rows read back from ``path``.
     """
-    day_first = fmt == "csv"
-    current = read_report(spark, path, fmt, day_first_dates=day_first)
-    report = current.select(*[c for c in current.columns if c.lower() != "licenca"])
-    checked = L.leave_check(report.select(*REPORT_COLUMNS), leaves)
-    staging = new_work_dir(spark, "leave-check-rewrite")
-    checked.write.mode("overwrite").parquet(staging)
-    write_report(spark.read.parquet(staging), path, fmt, day_first_dates=day_first)
-    remove_own_folder(spark, staging)
+    day_first, staged = fmt == "csv", f"{path.rstrip('/')}-staged"
+    resumed = not is_complete(spark, path) and is_complete(spark, staged)
+    if not resumed:
+        report = read_report(spark, path, fmt, REPORT_COLUMNS, day_first_dates=day_first)
+        L.leave_check(report, leaves).write.mode("overwrite").parquet(staged)
+    write_report(spark.read.schema(report_schema(ANNOTATED_COLUMNS)).parquet(staged), path, fmt, day_first_dates=day_first)
+    if not resumed:
+        remove_own_folder(spark, staged)
     return read_report(spark, path, fmt, ANNOTATED_COLUMNS, day_first_dates=day_first)
 
 
@@ -83,20 +83,3 @@ def written_report(spark: SparkSession, report: DataFrame, path: str, fmt: str =
     write_report(report, path, fmt)
     return read_report(spark, path, fmt, REPORT_COLUMNS)
 
-
-__all__ = ["audit_run", "leave_check_rewrite", "written_report"]
-
-
-def report_workbook_export(spark: SparkSession, checked: DataFrame, path: str) -> DataFrame:
-    """Write the leave-checked report as one workbook and return its rows read back.
-
-    Sheets follow the sheet order (regions ascending, schools first); a
-    sheet name repeated by the 31-character cut gets a numbered suffix.
-    """
-    from rollcall.plans.ingest import ingest_report_workbooks
-    from rollcall.sources.workbook_writer import write_workbook
-    work = new_work_dir(spark, "workbook-export")
-    write_workbook(spark, checked, P.sheet_index(checked), path, work)
-    files = spark.read.format("binaryFile").load(path).select(
-        F.regexp_extract("path", "[^/]+$", 0).alias("file_name"), "content")
-    return ingest_report_workbooks(files)

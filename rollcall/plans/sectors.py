@@ -14,7 +14,7 @@ from rollcall.functions import (
     unit_label,
 )
 from rollcall.functions.regions import DEFAULT_REGION
-from rollcall.operators import keep_first, sized_broadcast
+from rollcall.operators import keep_first
 
 # Unit type whose workplaces are run by municipalities and never audited.
 MUNICIPAL_UNIT = "PREFEITURA MUNICIPAL"
@@ -73,7 +73,7 @@ def school_sector_lookup(timeclock: DataFrame, dimension: DataFrame) -> DataFram
     sectors = timeclock.select("setor").where(F.col("setor").rlike("^[0-9]")).distinct()
     coded = sectors.select("setor", sector_code("setor").alias("cod_setor"),
                            sector_description("setor").alias("descricao"))
-    dim = sized_broadcast(dimension.select("cod_setor", "dre", "municipio"))
+    dim = dimension.select("cod_setor", "dre", "municipio")
     joined = coded.join(dim, "cod_setor", "left")
     status = (F.when(F.col("cod_setor").isNull(), "bad_code")
               .when(F.col("dre").isNull(), "no_region").otherwise("ok"))

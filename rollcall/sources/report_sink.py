@@ -9,10 +9,6 @@ from pyspark.sql import types as T
 from rollcall.functions import parse_day_first
 from rollcall.schemas import ANNOTATED_COLUMNS, REPORT_COLUMNS
 
-# Writer tasks per sheet: a large sheet is spread over this many tasks,
-# so no single task writes a whole hot sheet.
-SPLITS_PER_SHEET = 8
-
 _TYPES = {
     "matricula": T.LongType(), "vinculo": T.LongType(), "data_frequencia": T.TimestampNTZType(),
 }
@@ -38,28 +34,44 @@ def _csv_options(day_first: bool) -> dict[str, str]:
     return options
 
 
+def _escaped(c: str) -> F.Column:
+    """Text on one line: a CSV row with a line break could not be split among tasks."""
+    text = F.replace(F.col(c), F.lit("\\"), F.lit("\\\\"))
+    return F.replace(F.replace(text, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
+def _unescaped(c: str) -> F.Column:
+    mark = F.lit("\x00")
+    text = F.replace(F.replace(F.col(c), F.lit("\\\\"), mark), F.lit("\\n"), F.lit("\n"))
+    return F.replace(F.replace(text, F.lit("\\r"), F.lit("\r")), mark, F.lit("\\"))
+
+
+def _text_columns(columns) -> list[str]:
+    return [c for c in columns if c not in _TYPES and c != "sheet"]
+
+
 def write_report(df: DataFrame, path: str, fmt: str = "parquet", day_first_dates: bool = False) -> None:
     """Write ``df`` under ``path`` with one folder per non-empty ``sheet`` value.
 
     Earlier content of ``path`` is replaced as a whole (static overwrite),
     never appended to; files appear only when the job commits.  Rows are
-    shuffled by sheet and a hash split, so a large sheet is written by
-    several tasks and a small one by few.  CSV keeps nulls apart from empty
-    text.  CSV days are text: ``yyyy-MM-dd HH:mm:ss``, or with
-    ``day_first_dates`` ``dd/MM/yyyy`` (plus `` HH:mm:ss`` when the time is
-    not midnight, so no time is lost); both read back with the day-first rule.
+    rebalanced by sheet, so that Spark splits a large sheet by its size.
+    CSV keeps nulls apart from empty text and writes line breaks as ``\\n``.
+    CSV days are text: ``yyyy-MM-dd HH:mm:ss``, or with ``day_first_dates``
+    ``dd/MM/yyyy`` (plus `` HH:mm:ss`` when the time is not midnight, so no
+    time is lost); both read back with the day-first rule.
     """
     if fmt not in ("parquet", "csv"):
         raise ValueError(f"unsupported report format: {fmt}")
-    split = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(SPLITS_PER_SHEET))
-    spread = df.repartition(F.col("sheet"), split)
-    writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("sheet")
     if fmt == "csv":
+        df = df.withColumns({c: _escaped(c) for c in _text_columns(df.columns)})
         if "data_frequencia" in df.columns:
             rendered = _csv_day("data_frequencia") if day_first_dates else \
                 F.date_format("data_frequencia", "yyyy-MM-dd HH:mm:ss")
-            spread = spread.withColumn("data_frequencia", rendered)
-            writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("sheet")
+            df = df.withColumn("data_frequencia", rendered)
+    writer = df.hint("rebalance", "sheet").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = writer.partitionBy("sheet")
+    if fmt == "csv":
         writer.options(**_csv_options(day_first_dates)).csv(path)
     else:
         writer.parquet(path)
@@ -77,6 +89,7 @@ def read_report(spark: SparkSession, path: str, fmt: str = "parquet", columns=No
         df = spark.read.schema(text_schema).options(**_csv_options(day_first_dates)).csv(path)
         if "data_frequencia" in df.columns:
             df = df.withColumn("data_frequencia", parse_day_first("data_frequencia"))
+        df = df.withColumns({c: _unescaped(c) for c in _text_columns(df.columns)})
     else:
         df = spark.read.schema(schema).parquet(path)
     return df.select(*columns)

@@ -34,8 +34,8 @@ WORKBOOK_ROWS_SCHEMA = ("file_name string, sheets int, sheet_no int, sheet_name
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
-# Built-in number formats that show dates or times.
-_DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
+# Built-in number formats that show a day; those of a time alone stay numbers.
+_DATE_FORMAT_IDS = {14, 15, 16, 17, 22}
 _BATCH_ROWS = 10_000
 
 
@@ -55,7 +55,7 @@ def _text_of(element) -> str:
 
 def _is_date_code(code: str) -> bool:
     cleaned = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", code)
-    return bool(re.search(r"[dmyhs]", cleaned, re.IGNORECASE))
+    return bool(re.search(r"[dy]", cleaned, re.IGNORECASE))
 
 
 def _date_styles(z: zipfile.ZipFile) -> set[int]:

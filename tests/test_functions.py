@@ -87,3 +87,8 @@ def test_strip_unicode_and_sheet_names(spark):
                                 ("DRE " + "X" * 40, "admin"), ("ORGAO CENTRAL", "school")], "dre string, kind string")
     assert [r[0] for r in df.select(sheet_name("dre", "kind")).collect()] == [
         "ESCOLA SINOP", "DRE SINOP", ("DRE " + "X" * 40)[:31], "ORGAO CENTRAL"]
+
+
+def test_ids_truncate_and_dates_match_whole(spark):
+    row = spark.sql("select '12.99999999999' as i, '-0.99999999999' as n, '03/02/2025\\n' as d").select(to_id("i"), to_id("n"), parse_day_first("d")).first()
+    assert tuple(row) == (12, 0, None)

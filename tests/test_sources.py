@@ -14,7 +14,7 @@ from rollcall.plans import run as R
 from rollcall.schemas import REPORT_COLUMNS
 from rollcall.sources.report_sink import read_report, write_report
 from rollcall.sources.tables import MissingColumnsError
-from rollcall.sources.workbook_writer import write_workbook
+from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, spark_rows
 
 
@@ -52,24 +52,73 @@ def test_semicolon_exports_null_tokens(spark):
     assert (got[2].tp_lotacao, got[2].dre, got[2].cod_lotacao_seap, got[2].cod_lotacao) == (None, "DRE A", "0101", " 7 ")
 
 
-def test_workbook_round_trip(spark):
-    report = spark.createDataFrame([
-        ("ESCOLA SINOP", "school", "DRE SINOP", "SINOP", "101 - EE <A&B>", "ANA", 1, 2, "FALTA INJUSTIFICADA",
-         dt.datetime(2025, 3, 3), "08:00", None),
-        ("DRE SINOP", "admin", "DRE SINOP", None, "GABINETE", "BIA", 0, 1, "FALTA INJUSTIFICADA",
-         dt.datetime(2025, 3, 4), "04:00", "FERIAS"),
-    ], ", ".join(f"{c} {'bigint' if c in ('matricula', 'vinculo') else 'timestamp_ntz' if c == 'data_frequencia' else 'string'}"
-                 for c in REPORT_COLUMNS + ["licenca"]))
-    from rollcall.plans.reports import sheet_index
-    work = tempfile.mkdtemp(prefix="wb-")
-    path = os.path.join(work, "relatorio_ausencias_test.xlsx")
-    write_workbook(spark, report, sheet_index(report), path, work)
-    with open(path, "rb") as f:
-        files = _files(spark, [("relatorio_ausencias_test.xlsx", bytearray(f.read()))])
-    rows = sorted(I.ingest_report_workbooks(files).collect(), key=lambda r: r.sheet_no)
-    assert [(r.sheet_name, r.sheet_no, r.unit, r.matricula, r.data_frequencia, r.licenca, r.municipio) for r in rows] == [
-        ("ESCOLA SINOP", 1, "101 - EE <A&B>", "1", "03/03/2025", None, "SINOP"),
-        ("DRE SINOP", 2, "GABINETE", "0", "04/03/2025", "FERIAS", None)]
+def _workbook(*sheets: list[list[str | None]]) -> bytearray:
+    """A small workbook of inline strings, made for the test; a None cell stays blank."""
+    import io
+    import zipfile
+    names = [f"S{i}" for i, _ in enumerate(sheets, 1)]
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        listed = "".join(f'<sheet name="{n}" sheetId="{i}" r:id="rId{i}"/>' for i, n in enumerate(names, 1))
+        z.writestr("xl/workbook.xml", f'<workbook {ns} xmlns:r="{rel}"><sheets>{listed}</sheets></workbook>')
+        links = "".join(f'<Relationship Id="rId{i}" Type="{rel}/worksheet" Target="worksheets/{n}.xml"/>' for i, n in enumerate(names, 1))
+        z.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{links}</Relationships>')
+        for name, rows in zip(names, sheets):
+            cell = lambda i, j, v: f'<c r="{chr(65 + j)}{i}" t="inlineStr"><is><t>{v}</t></is></c>' if v is not None else ""
+            body = "".join(f'<row r="{i}">{"".join(cell(i, j, v) for j, v in enumerate(row))}</row>' for i, row in enumerate(rows, 1))
+            z.writestr(f"xl/worksheets/{name}.xml", f"<worksheet {ns}><sheetData>{body}</sheetData></worksheet>")
+    return bytearray(out.getvalue())
+
+
+def test_blank_header_cell_is_no_required_column(spark):
+    full = [*I.TIMECLOCK_REQUIRED]
+    row = ["101 - EE A", "ANA", "1", "1", "FALTA INJUSTIFICADA", "03/02/2025", "00:00", "08:00"]
+    lacking = [None if name == "VINCULO" else name for name in full]
+    files = _files(spark, [("ponto_a.xlsx", _workbook([full, row])), ("ponto_b.xlsx", _workbook([lacking, row]))])
+    assert [(r.file_name, r.vinculo) for r in I.ingest_timeclock_workbooks(files).collect()] == [("ponto_a.xlsx", "1")]
+    assert [tuple(r) for r in I.validate_required_columns(files).collect()] == [("ponto_b.xlsx", None, "VINCULO")]
+
+
+def test_audit_from_raw_files(spark):
+    row = ["COORDENADORIA A - CUIABA", "ANA", "1", "1", "FALTA INJUSTIFICADA", "03/02/2025", "00:00", "08:00"]
+    other = [*row[:5], "04/02/2025", *row[6:]]
+    files = _files(spark, [
+        ("ponto_a.xlsx", _workbook([I.TIMECLOCK_REQUIRED, row, other])), ("ponto_b.xlsx", _workbook([I.TIMECLOCK_REQUIRED, row])),
+        ("consulta_frequencias_a.csv", bytearray(b"numfunc;numvinc;dtini;frequencia;quantidade\n1;1;04/02/2025;8 - FALTA INJUSTIFICADA;1\n")),
+        ("licencas_a.csv", bytearray(b"Func|Vinc|Tipo|DataInicial|DataFinal\n1|1|FERIAS|01/02/2025|03/02/2025\n"))])
+    got = R.audit_run(spark, **I.audit_tables(files), output=tempfile.mkdtemp(prefix="run-"), start="2025-02-01", end="2025-02-28")
+    assert [(r.nome, r.data_frequencia, r.licenca) for r in got.collect()] == [("ANA", dt.datetime(2025, 2, 3), "FERIAS")]
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_stopped_rewrite_is_finished_by_the_next_run(spark, tiny_folder, fmt, monkeypatch):
+    from rollcall import catalog
+    report, leaves = catalog.audit_report(spark, tiny_folder), catalog.clean_leaves(spark, tiny_folder)
+    broken = report.limit(1).withColumn("nome", F.lit("A\\n\nB\r"))
+    report = report.unionByName(broken).checkpoint()
+    out = os.path.join(tempfile.mkdtemp(prefix="rewrite-"), "report")
+    write_report(report, out, fmt, day_first_dates=True)
+
+    def stop(df, path, fmt, day_first_dates):
+        write_report(df.withColumn("nome", F.raise_error(F.lit("stopped"))), path, fmt, day_first_dates)
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
+        patched.setattr(R, "write_report", stop)
+        R.leave_check_rewrite(spark, out, leaves, fmt)
+    got = R.leave_check_rewrite(spark, out, leaves, fmt).select(*REPORT_COLUMNS)
+    assert_same_rows(spark_rows(got), spark_rows(report), "rewritten report")
+
+
+def test_rewrite_of_an_empty_report(spark, tiny_folder):
+    from rollcall import catalog
+    out = os.path.join(tempfile.mkdtemp(prefix="rewrite-"), "report")
+    write_report(catalog.audit_report(spark, tiny_folder).limit(0), out)
+    got = R.leave_check_rewrite(spark, out, catalog.clean_leaves(spark, tiny_folder))
+    assert got.count() == 0
+    from rollcall.plans.reports import leave_counts
+    assert [tuple(r) for r in leave_counts(got).collect()] == [(None, 0, 0)]
 
 
 @pytest.mark.parametrize("fmt", ["parquet", "csv"])
