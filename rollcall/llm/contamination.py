@@ -96,14 +96,16 @@ def passages(spark: SparkSession, documents: DataFrame, items: DataFrame, size:
     """Where windows of the items stand in the documents: ``doc_id``, ``start``, ``n_words``, ``items``.
 
     With ``least_share`` 1 the phrases are exact. Below 1 they are proximity
-    matches: the rarest term and at least that share of the window's words stand
-    at their own offsets.
+    matches: the rarest term that occurs at all and at least that share of the
+    window's words stand at their own offsets.
     """
     shared_dir(spark)
     phrases = windows(items, size).withColumn("phrase", F.monotonically_increasing_id()).checkpoint()
     terms = phrases.select("phrase", F.posexplode("words").alias("offset", "term"))
     counts = term_counts(documents, terms.select("term").distinct())
-    rarest = terms.join(counts, "term").groupBy("phrase").agg(F.min(F.struct("n", "term", "offset")).alias("rarest"))
+    # An exact phrase cannot hold a term that the corpus lacks; a proximity match can.
+    counted = terms.join(counts, "term").where(F.lit(least_share >= 1) | (F.col("n") > 0))
+    rarest = counted.groupBy("phrase").agg(F.min(F.struct("n", "term", "offset")).alias("rarest"))
     rarest = phrases.join(rarest.where("rarest.n > 0"), "phrase").select("items", "words", "rarest.term", "rarest.offset").checkpoint()
     index = postings(documents, rarest.select("term").distinct(), size - 1)
     here = F.slice("around", size - F.col("offset"), F.size("words"))
