@@ -176,8 +176,8 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame, percent: in
     seen = compared(pairs, texts, percent).checkpoint()
     ends = [F.col("pivot").alias("a"), F.col("doc_id").alias("b")]
     links = seen.where("near").select(*ends)
-    groups = components(spark, links)
-    apart = seen.join(groups, "doc_id", "left").groupBy("pivot").agg(F.countDistinct(F.coalesce("component", "doc_id")).alias("n")).where("n > 1")
+    # Documents that are all near their pivot are one group already.
+    apart = seen.groupBy("pivot").agg(F.count("*").alias("n"), F.every("near").alias("one")).where("n > 1 and not one")
     seen = seen.join(apart.select("pivot"), "pivot").checkpoint()
     # Those that met only a lesser pivot of their kind are compared with that pivot's own main one too.
     main = _with_main_pivot(seen).select("doc_id", "main").distinct()
