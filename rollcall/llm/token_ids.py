@@ -2,21 +2,25 @@
 
 Words repeat far more often than they are new, so each Python worker keeps the
 ids of the words it has seen. A text may be cut before a space without changing
-its ids, except within runs of white space; such texts are encoded whole.
+its ids, except within runs of white space; such texts are encoded whole. A new
+word is cut further, at a line break and before closing punctuation, as most of
+its parts are known.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 _UNSAFE = re.compile(r"\s (?:\s|\Z)")
+_CUT = re.compile(r"(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)|(?<=[^\W_])(?=[.,;:!?%*#$&|]+(?:\s|\Z))")
 #: Words remembered per worker, about 300 MB; the memory starts afresh beyond it.
-_REMEMBERED = 1_500_000
+_REMEMBERED = 1_200_000
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -33,23 +37,32 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, self.dtype).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        kind = "H" if self.dtype.itemsize == 2 else "I"
+        return [array(kind, x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        cut = [_CUT.split(word) for word in words]
+        new = list(set().union(*cut) - self.parts.keys())
+        self.parts.update(zip(new, self._encode(new)))
+        return [b"".join(map(self.parts.__getitem__, parts)) for parts in cut]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes of ``dtype``; a null text has none."""
         if len(self.known) > _REMEMBERED:
             self.known.clear()
+            self.parts.clear()
         whole = [i for i, text in enumerate(texts) if text and _UNSAFE.search(text)]
-        parts = [(text or "").split(" ") for text in texts]
+        words = [(text or "").split(" ") for text in texts]
         for i in whole:
-            parts[i] = [""]
+            words[i] = [""]
         known = self.known
-        new = list(set().union(*(p[1:] for p in parts)) - known.keys())
-        known.update(zip(new, self._encode([f" {word}" for word in new])))
-        heads = self._encode([p[0] for p in parts])
-        out = [head + b"".join(map(known.__getitem__, p[1:])) for head, p in zip(heads, parts)]
+        new = list(set().union(*(own[1:] for own in words)) - known.keys())
+        known.update(zip(new, self._encode_words([f" {word}" for word in new])))
+        heads = self._encode_words([own[0] for own in words])
+        out = [head + b"".join(map(known.__getitem__, own[1:])) for head, own in zip(heads, words)]
         for i, ids in zip(whole, self._encode([texts[i] for i in whole])):
             out[i] = ids
         return out
