@@ -2,25 +2,33 @@
 
 Words repeat far more often than they are new, so each Python worker keeps the
 ids of the words it has seen. A text may be cut before a space without changing
-its ids, except within runs of white space; such texts are encoded whole. A new
-word is cut further, at a line break and before closing punctuation, as most of
-its parts are known.
+its ids, except within runs of white space; such texts are encoded whole. Most
+new words are made of known parts, and only new parts go to the BPE model.
 """
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from array import array
 from functools import lru_cache
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
 _UNSAFE = re.compile(r"\s (?:\s|\Z)")
-_CUT = re.compile(r"(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)|(?<=[^\W_])(?=[.,;:!?%*#$&|]+(?:\s|\Z))")
 #: Words remembered per worker, about 300 MB; the memory starts afresh beyond it.
 _REMEMBERED = 1_200_000
+#: Words in the Latin, Greek and Cyrillic alphabets; others are encoded by the whole tokenizer.
+_COMMON = re.compile("[!-~\u00a1-\u052f]+")
+#: The parts into which the byte-level vocabulary cuts a text without runs of white space.
+_PARTS = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+")
+#: The vocabulary writes bytes without a visible Latin-1 character as characters from 256 on.
+_HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_WRITTEN = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
+_WRITTEN_BREAK = chr(_WRITTEN[ord("\n")])
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -35,22 +43,39 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.kind = "H" if self.dtype.itemsize == 2 else "I"
         self.known: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        kind = "H" if self.dtype.itemsize == 2 else "I"
-        return [array(kind, x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array(self.kind, x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        cut = [_CUT.split(word) for word in words]
-        new = list(set().union(*cut) - self.parts.keys())
-        self.parts.update(zip(new, self._encode(new)))
-        return [b"".join(map(self.parts.__getitem__, parts)) for parts in cut]
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        written = "\n".join(parts).encode().decode("latin-1").translate(_WRITTEN).split(_WRITTEN_BREAK)
+        return [array(self.kind, [token.id for token in self.model.tokenize(part)]).tobytes() for part in written if part]
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of each word with a space before it."""
+        other = [word for word in words if not _COMMON.fullmatch(word)]
+        self.known.update(zip(other, self._encode([f" {word}" for word in other])))
+        common = list(words.difference(other))
+        cut = [(f" {word}",) if word.isalpha() else _PARTS.findall(f" {word}") for word in common]
+        new = list(set().union(*cut).difference(self.parts))
+        self.parts.update(zip(new, self._encode_parts(new)))
+        self.known.update(zip(common, (b"".join(map(self.parts.__getitem__, own)) for own in cut)))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes of ``dtype``; a null text has none."""
+        # The many lists made here hold no cycles, and each garbage collection would walk all of them.
+        gc.disable()
+        try:
+            return self._encode_texts(texts)
+        finally:
+            gc.enable()
+
+    def _encode_texts(self, texts: list[str | None]) -> list[bytes]:
         if len(self.known) > _REMEMBERED:
             self.known.clear()
             self.parts.clear()
@@ -58,11 +83,9 @@ class TextEncoder:
         words = [(text or "").split(" ") for text in texts]
         for i in whole:
             words[i] = [""]
-        known = self.known
-        new = list(set().union(*(own[1:] for own in words)) - known.keys())
-        known.update(zip(new, self._encode_words([f" {word}" for word in new])))
-        heads = self._encode_words([own[0] for own in words])
-        out = [head + b"".join(map(known.__getitem__, own[1:])) for head, own in zip(heads, words)]
+        heads = self._encode([own.pop(0) for own in words])
+        self._learn(set().union(*words).difference(self.known))
+        out = [head + b"".join(map(self.known.__getitem__, own)) for head, own in zip(heads, words)]
         for i, ids in zip(whole, self._encode([texts[i] for i in whole])):
             out[i] = ids
         return out
