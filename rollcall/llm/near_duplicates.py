@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.llm.components import components
@@ -135,16 +135,24 @@ def _pairs_by_size(seen: DataFrame, percent: int) -> DataFrame:
 def _pairs_by_shingle(seen: DataFrame, percent: int) -> DataFrame:
     """Pairs in different groups that share enough shingles which their pivot lacks.
 
+    A document ``needs`` some of those shingles in common with any near one. With
+    the rarest first, near documents then meet before the last ``needs - 1`` of
+    either, so that common shingles pair only documents with little else.
     Two documents with the same main pivot are paired under that one only.
     """
-    keys, own = ["pivot", "shingle"], ["doc_id", "component", "main", "size", "common"]
-    narrow = seen.select("pivot", *own, F.explode("outside").alias("shingle"))
-    split = narrow.groupBy(*keys).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    narrow = narrow.join(split.select(*keys), keys)
+    keys, own = ["pivot", "shingle"], ["doc_id", "component", "main", "size", "common", "place", "after"]
+    narrow = seen.select("pivot", "doc_id", "component", "main", "size", "common", F.explode("outside").alias("shingle"))
+    split = narrow.groupBy(*keys).agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high")
+    document = Window.partitionBy("pivot", "doc_id")
+    narrow = narrow.join(split.select(*keys, "n"), keys).withColumn("place", F.row_number().over(document.orderBy("n", "shingle")))
+    needs = F.greatest(F.ceil(F.col("size") * percent / 100) - F.col("common"), F.lit(1))
+    narrow = narrow.withColumn("after", F.count("*").over(document) - F.col("place")).where(F.col("after") >= needs - 1).select(*keys, *own)
     other = narrow.select(*keys, *(F.col(c).alias(f"other_{c}") for c in own))
     pairs = narrow.join(other, keys).where("component < other_component and (main <> other_main or main = pivot)")
-    pairs = pairs.groupBy("pivot", "doc_id", "other_doc_id", "size", "other_size", "common", "other_common").count()
-    pairs = pairs.where(f"{100 + percent} * (count + least(common, other_common)) >= {percent} * (size + other_size)")
+    pairs = pairs.groupBy("pivot", "doc_id", "other_doc_id", "size", "other_size", "common", "other_common").agg(
+        (F.count("*") + F.least(F.min("after"), F.min("other_after"))).alias("most")
+    )
+    pairs = pairs.where(f"{100 + percent} * (most + least(common, other_common)) >= {percent} * (size + other_size)")
     return pairs.select(F.least("other_doc_id", "doc_id").alias("pivot"), F.greatest("other_doc_id", "doc_id").alias("doc_id"))
 
 
