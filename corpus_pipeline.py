@@ -46,8 +46,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in training sequences."""
-    return pack_documents(spark, docs)
+    """Place every document's tokens in training sequences; each piece carries its token ids."""
+    return pack_documents(spark, docs, keep_ids=True)
 
 
 STAGES = [
@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; returns the packed pieces."""
+    """Apply all stages to the documents table; returns the packed pieces with their token ids."""
     folder = new_work_dir(spark, "corpus_pipeline")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):

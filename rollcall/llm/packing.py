@@ -48,11 +48,11 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
                 for piece, stop in enumerate(range(first, len(ids) + 1, capacity)):
                     start = max(0, stop - capacity) if piece else 0
                     part = ids[start:stop]
-                    rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes())) + (part.tolist(),) * keep_ids)
+                    rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes())) + (part.view("<i4"),) * keep_ids)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], columns)
 
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()] + [pa.list_(pa.int64())] * keep_ids
-    return documents.select("doc_id", "text").mapInArrow(cut, _PIECES + ", ids array<long>" * keep_ids)
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()] + [pa.list_(pa.int32())] * keep_ids
+    return documents.select("doc_id", "text").mapInArrow(cut, _PIECES + ", ids array<int>" * keep_ids)
 
 
 def packing_plan(counts: dict[int, int], capacity: int) -> np.ndarray:
@@ -147,11 +147,15 @@ def sequence_tokens(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(F.flatten(F.transform(parts, lambda x: x["ids"])).alias("ids"))
 
 
-def pack_documents(spark: SparkSession, documents: DataFrame, tokenizer: str | None = None, capacity: int = 1024, end_id: int = 2) -> DataFrame:
-    """Tokenise ``documents`` and pack every piece into sequences of at most ``capacity`` tokens."""
-    return pack(spark, token_pieces(documents, tokenizer or tokenizer_file(), capacity, end_id), capacity)
+def pack_documents(spark: SparkSession, documents: DataFrame, tokenizer: str | None = None, capacity: int = 1024, end_id: int = 2, keep_ids: bool = True) -> DataFrame:
+    """Tokenise ``documents`` and pack every piece into sequences of at most ``capacity`` tokens.
+
+    Pieces carry their token ids, from which ``sequence_tokens`` builds the
+    sequences. Without ``keep_ids`` only their places and checksums are returned.
+    """
+    return pack(spark, token_pieces(documents, tokenizer or tokenizer_file(), capacity, end_id, keep_ids), capacity)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's tokens in sequences of 1024."""
-    return pack_documents(spark, spark.read.parquet(f"{folder}/documents.parquet"))
+    return pack_documents(spark, spark.read.parquet(f"{folder}/documents.parquet"), keep_ids=False)

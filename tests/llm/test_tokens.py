@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
+from corpus_pipeline import pack_sequences
 from rollcall.llm.packing import pack, packing_plan, sequence_tokens, token_pieces
 from rollcall.llm.token_counts import count_tokens
 from rollcall.llm.token_files import TokenFile, encode_ids, read_token_files, write_token_files
@@ -42,6 +43,13 @@ def test_packed_sequences_hold_every_token(spark, documents, no_documents, texts
     assert pack(spark, token_pieces(no_documents, tokenizer_file(), 100, 2), 100).count() == 0
 
 
+def test_pipeline_returns_every_token(spark, documents, texts):
+    found = {}
+    for row in pack_sequences(spark, documents, "").orderBy("doc_id", "piece").collect():
+        found.setdefault(row.doc_id, []).extend(row.ids)
+    assert found == {i: [*ids, 2] for i, ids in _ids(texts).items()}
+
+
 def test_packing_plan_wastes_little():
     pick = random.Random(3)
     counts = {length: pick.randint(1, 40) for length in range(1, 101)}
