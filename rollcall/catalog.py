@@ -414,7 +414,6 @@ def leave_check_rewrite(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_from_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole audit from raw workbooks and delimited files to the written, leave-annotated report."""
+    """The whole audit from a folder of raw workbooks and delimited files to the written, leave-annotated report."""
     start, end = period(spark)
-    return R.audit_run(spark, **I.audit_tables(Exports(spark, folder).export_files),
-                       output=new_work_dir(spark, "audit-from-files"), start=start, end=end)
+    return R.audit_from_files(spark, folder, new_work_dir(spark, "audit-from-files"), start, end)

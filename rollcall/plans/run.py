@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rollcall.plans import audit as A
 from rollcall.plans import clean as C
+from rollcall.plans import ingest as I
 from rollcall.plans import leaves as L
 from rollcall.plans import reports as P
 from rollcall.plans import sectors as S
@@ -20,6 +21,7 @@ from rollcall.sources.tables import as_text, require_columns
 REPORT_FOLDER = "report"
 REJECTS_FOLDER = "rejects"
 SUMMARY_FOLDER = "summary"
+UNUSABLE_FOLDER = "unusable_files"
 
 
 def audit_run(spark: SparkSession, timeclock: DataFrame, postings: DataFrame, org_units: DataFrame,
@@ -57,6 +59,19 @@ def audit_run(spark: SparkSession, timeclock: DataFrame, postings: DataFrame, or
     return written
 
 
+def audit_from_files(spark: SparkSession, folder: str, output: str, start, end, fmt: str = "parquet") -> DataFrame:
+    """Run the audit on a folder of raw export files and write the results as ``audit_run`` does.
+
+    ``output/unusable_files`` names each file that gave no rows, with its missing
+    columns or the error met in reading it. Returns the report read back.
+    """
+    files, path = I.read_raw_files(spark, folder), os.path.join(output, UNUSABLE_FOLDER)
+    found = I.unusable_files(files)
+    found.coalesce(1).write.mode("overwrite").parquet(path)
+    unusable = spark.read.schema(found.schema).parquet(path)
+    return audit_run(spark, **I.audit_tables(files, unusable), output=output, start=start, end=end, fmt=fmt)
+
+
 def leave_check_rewrite(spark: SparkSession, path: str, leaves: DataFrame, fmt: str = "parquet") -> DataFrame:
     """Replace a written report in place with its leave-annotated form.
 

@@ -227,6 +227,29 @@ def read_workbooks(files: DataFrame, all_sheets: bool = True) -> DataFrame:
         lambda it: _decode_batches(it, all_sheets), WORKBOOK_ROWS_SCHEMA)
 
 
+def workbook_states(files: DataFrame) -> DataFrame:
+    """One row per file: its first sheet's ``header``, empty without one, or the ``error`` that stops reading it.
+
+    The sheet is read to its end, so damage behind the header is found too.
+    """
+    def states(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for name, content in zip(batch["file_name"], batch["content"]):
+                header, error = [], None
+                try:
+                    if not is_workbook(content):
+                        raise ValueError("not a workbook, or cut short")
+                    for row in workbook_rows(name, content, all_sheets=False):
+                        header = row[-1] if row[-2] else header
+                except Exception as e:  # damaged files fail in many ways, and each is to be reported
+                    header, error = [], f"{type(e).__name__}: {e}"
+                rows.append((name, header, error))
+            yield pd.DataFrame(rows, columns=["file_name", "header", "error"])
+
+    return files.select("file_name", "content").mapInPandas(states, "file_name string, header array<string>, error string")
+
+
 def with_header(rows: DataFrame, normalize) -> DataFrame:
     """Data rows with their sheet's header names, normalised by ``normalize``.
 

@@ -92,6 +92,27 @@ def test_audit_from_raw_files(spark):
     assert [(r.nome, r.data_frequencia, r.licenca) for r in got.collect()] == [("ANA", dt.datetime(2025, 2, 3), "FERIAS")]
 
 
+def test_unusable_files_are_reported_and_the_others_count(spark):
+    row = ["COORDENADORIA A - CUIABA", "ANA", "1", "1", "FALTA INJUSTIFICADA", "03/02/2025", "00:00", "08:00"]
+    whole = _workbook([I.TIMECLOCK_REQUIRED, row])
+    damaged = bytearray(whole)  # made up for the test: the sheet's bytes no longer fit their checksum
+    damaged[damaged.index(b"CUIABA")] ^= 1
+    made = {"ponto_a.xlsx": whole, "ponto_cut.xlsx": whole[:-40], "ponto_damaged.xlsx": damaged, "ponto_empty.xlsx": _workbook([]),
+            "ponto_lacking.xlsx": _workbook([I.TIMECLOCK_REQUIRED[1:], row[1:]]), "licencas_a.csv": b"Func|Vinc|Tipo|DataInicial\n1|1|X|01/02/2025\n",
+            "consulta_frequencias_a.csv": b"", "relatorio_ausencias_a.xlsx": b"", "notes.txt": b"x"}
+    folder, out = tempfile.mkdtemp(prefix="raw-"), tempfile.mkdtemp(prefix="run-")
+    for name, content in made.items():
+        with open(os.path.join(folder, name), "wb") as file:
+            file.write(content)
+    got = R.audit_from_files(spark, folder, out, "2025-02-01", "2025-02-28")
+    assert [(r.nome, r.licenca) for r in got.collect()] == [("ANA", None)]
+    unusable = {r.file_name: (sorted(r.missing), r.error is not None) for r in spark.read.parquet(os.path.join(out, R.UNUSABLE_FOLDER)).collect()}
+    every = sorted(I.TIMECLOCK_REQUIRED)
+    assert unusable == {
+        "ponto_cut.xlsx": (every, True), "ponto_damaged.xlsx": (every, True), "ponto_empty.xlsx": (every, False), "ponto_lacking.xlsx": (["SETOR"], False),
+        "licencas_a.csv": (["DataFinal"], False), "consulta_frequencias_a.csv": (sorted(I.POSTINGS_REQUIRED), False)}
+
+
 @pytest.mark.parametrize("fmt", ["parquet", "csv"])
 def test_stopped_rewrite_is_finished_by_the_next_run(spark, tiny_folder, fmt, monkeypatch):
     from rollcall import catalog
