@@ -14,7 +14,7 @@ from rollcall.llm.languages import UNDETERMINED, held_out, identify, train
 from rollcall.llm.near_duplicates import near_duplicate_groups
 from rollcall.llm.packing import pack_documents
 from rollcall.llm.repeated_spans import remove_repeated_spans
-from rollcall.session import new_work_dir
+from rollcall.session import new_work_dir, shared_dir
 
 #: A text whose most likely language is less likely than this is rejected.
 LEAST_CERTAIN = 0.5
@@ -28,13 +28,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates, and one row per id."""
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        shared_dir(spark)
+        docs = docs.dropDuplicates(["doc_id"]).checkpoint()
     return docs.join(near_duplicate_groups(spark, docs).where("kept").select("doc_id"), "doc_id", "left_semi")
 
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 20 words or more that stand earlier, and drop documents of which nothing stays."""
-    cut = remove_repeated_spans(spark, docs).where("n_words > n_removed or n_words = 0").select("doc_id", F.col("text").alias("_kept"))
+    cut = remove_repeated_spans(spark, docs).where("n_words > n_removed or n_words = 0").select("doc_id", F.col("text").alias("_kept")).dropDuplicates(["doc_id"])
     changed = {"text": F.col("_kept"), "n_chars": F.length("_kept").cast("long")}
     return docs.drop(*changed).join(cut, "doc_id").select(*(changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns))
 

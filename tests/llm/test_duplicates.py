@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections import defaultdict
 
+from corpus_pipeline import cut_repeated_spans, keep_one_of_near_duplicates
 from rollcall.llm.contamination import contamination, passages
 from rollcall.llm.near_duplicates import near_duplicate_groups
 from rollcall.llm.repeated_spans import remove_repeated_spans
@@ -55,6 +56,13 @@ def test_repeated_spans(spark, documents, no_documents, texts):
     assert remove_repeated_spans(spark, no_documents).count() == 0
 
 
+def test_repeated_rows_do_not_multiply(spark, documents):
+    few = documents.where("doc_id in (4, 60, 70)")
+    kept = keep_one_of_near_duplicates(spark, few.union(few).union(few), "")
+    assert sorted(row.doc_id for row in kept.collect()) == [4, 60, 70]
+    assert cut_repeated_spans(spark, few.union(few), "").count() == 6
+
+
 def test_contamination(spark, documents, no_documents, texts):
     items = {"a": " ".join(texts[70].split("\n")[1].split()[3:30]).upper(), "b": "One!", "c": None, "d": "", "e": texts[60][:200], "f": "not there at all"}
     windows, expected = defaultdict(set), {}
