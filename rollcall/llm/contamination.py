@@ -1,7 +1,8 @@
 """Find benchmark passages in training texts with a positional inverted index.
 
 Only the rarest term of a benchmark window needs a posting list, since the window
-cannot stand where that term does not. Term counts over the whole corpus choose
+cannot stand where that term does not. Where k of its words may differ, the k + 1
+rarest terms need one, since at least one of them is unchanged. Term counts over the whole corpus choose
 these terms. A posting keeps the words on both sides of its place, which are the
 entries that the other terms' lists would have at the same offset; a window is
 found where all of them agree.
@@ -96,36 +97,45 @@ def passages(spark: SparkSession, documents: DataFrame, items: DataFrame, size:
     """Where windows of the items stand in the documents: ``doc_id``, ``start``, ``n_words``, ``items``.
 
     With ``least_share`` 1 the phrases are exact. Below 1 they are proximity
-    matches: the rarest term that occurs at all and at least that share of the
-    window's words stand at their own offsets.
+    matches: at least that share of the window's words stand at their own
+    offsets, and ``exact`` tells whether all do. A match that hangs over the start
+    of a text has a negative ``start``.
     """
     shared_dir(spark)
     phrases = windows(items, size).withColumn("phrase", F.monotonically_increasing_id()).checkpoint()
     terms = phrases.select("phrase", F.posexplode("words").alias("offset", "term"))
     counts = term_counts(documents, terms.select("term").distinct())
-    # An exact phrase cannot hold a term that the corpus lacks; a proximity match can.
-    counted = terms.join(counts, "term").where(F.lit(least_share >= 1) | (F.col("n") > 0))
-    rarest = counted.groupBy("phrase").agg(F.min(F.struct("n", "term", "offset")).alias("rarest"))
-    rarest = phrases.join(rarest.where("rarest.n > 0"), "phrase").select("items", "words", "rarest.term", "rarest.offset").checkpoint()
+    ordered = terms.join(counts, "term").groupBy("phrase").agg(F.array_sort(F.collect_list(F.struct("n", "term", "offset"))).alias("terms"))
+    least = F.ceil(F.lit(float(least_share)) * F.size("words")).cast("int")
+    rarest = phrases.join(ordered, "phrase").select("phrase", "items", "words", least.alias("least"), F.explode(F.slice("terms", 1, F.size("words") - least + 1)).alias("rarest"))
+    # A term that the corpus lacks is one of those that differ.
+    rarest = rarest.where("rarest.n > 0").select("phrase", "items", "words", "least", "rarest.term", "rarest.offset").checkpoint()
     index = postings(documents, rarest.select("term").distinct(), size - 1)
     here = F.slice("around", size - F.col("offset"), F.size("words"))
+    place = ["doc_id", (F.col("place") - F.col("offset")).alias("start"), F.size("words").alias("n_words"), "items"]
     if least_share >= 1:
-        agrees = here == F.col("words")
-    else:
-        equal = F.filter(F.zip_with(here, "words", lambda a, b: a == b), lambda same: same)
-        agrees = F.size(equal) >= least_share * F.size("words")
-    return index.join(rarest, "term").where(agrees).select("doc_id", (F.col("place") - F.col("offset")).alias("start"), F.size("words").alias("n_words"), "items")
+        return index.join(rarest, "term").where(here == F.col("words")).select(*place)
+    equal = F.filter(F.zip_with(here, "words", lambda a, b: a == b), lambda same: same)
+    near = index.join(rarest, "term").where(F.size(equal) >= F.col("least")).select(*place, (here == F.col("words")).alias("exact"), "phrase")
+    return near.dropDuplicates(["doc_id", "start", "phrase"]).drop("phrase")
 
 
-def contamination(spark: SparkSession, documents: DataFrame, items: DataFrame, size: int = 13) -> DataFrame:
+def contamination(spark: SparkSession, documents: DataFrame, items: DataFrame, size: int = 13, near_share: float | None = None) -> DataFrame:
     """Return ``doc_id``, ``n_words``, ``n_hit``, ``n_items``, ``items`` and ``contaminated`` for each document.
 
     Words are lower-cased runs of letters, digits and characters above ASCII. A
     word is hit if it lies in an exact occurrence of a window. A document is
     contaminated if at least a twentieth of its words are hit. Null and empty
-    texts have no words and are clean; repeated rows share one result.
+    texts have no words and are clean; repeated rows share one result. With
+    ``near_share`` a column ``n_near_items`` counts the items of which a window
+    stands with at least that share of its words, exact ones included.
     """
-    found = passages(spark, documents, items, size)
+    found = passages(spark, documents, items, size, near_share or 1.0)
+    near = None
+    if near_share and near_share < 1:
+        found = found.checkpoint()
+        near = found.select("doc_id", F.explode("items").alias("item")).distinct().groupBy("doc_id").agg(F.count("*").alias("n_near_items"))
+        found = found.where("exact")
     hits = found.groupBy("doc_id", "start").agg(F.max("n_words").alias("n")).groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "n"))).alias("spans"))
     begin = F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("n_hit"))
 
@@ -138,10 +148,13 @@ def contamination(spark: SparkSession, documents: DataFrame, items: DataFrame, s
     counted = documents.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("n_words"))
     joined = counted.join(hits.join(named, "doc_id"), "doc_id", "left").na.fill(0, ["n_hit"])
     items = F.coalesce("items", F.array().cast("array<string>"))
-    return joined.select("doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"), items.alias("items"), F.expr("n_hit > 0 and 20 * n_hit >= n_words").alias("contaminated"))
+    columns = ["doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"), items.alias("items"), F.expr("n_hit > 0 and 20 * n_hit >= n_words").alias("contaminated")]
+    if near is None:
+        return joined.select(*columns)
+    return joined.join(near, "doc_id", "left").na.fill(0, ["n_near_items"]).select(*columns, "n_near_items")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document stands in the benchmark, and a digest of the items it holds."""
-    found = contamination(spark, *(spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark")))
-    return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+    """How much of each document stands in the benchmark, a digest of the items it holds, and how many it holds nearly."""
+    found = contamination(spark, *(spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark")), near_share=0.9)
+    return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", "n_near_items")

@@ -91,3 +91,14 @@ def test_proximity_matches(spark, documents):
     assert passages(spark, documents, changed).count() == 0
     near = passages(spark, documents, changed, least_share=0.9).select("doc_id", "start").orderBy("doc_id")
     assert [tuple(row) for row in near.collect()] == [(60, 50), (61, 50)]
+
+
+def test_proximity_matches_where_the_rarest_word_changed(spark):
+    words = [f"w{i}" for i in range(12)]
+    rows = [(1, " ".join(["x", *words[:6], "changed", *words[6:]])), (2, "rare"), (3, " ".join([*words[:6], "rare", *words[6:]] * 2)), (4, " ".join(words * 3))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    item = spark.createDataFrame([("a", " ".join([*words[:6], "rare", *words[6:]]))], "item_id string, text string")
+    near = passages(spark, documents, item, least_share=0.9)
+    assert sorted(tuple(row) for row in near.select("doc_id", "start", "exact").collect()) == [(1, 1, False), (3, 0, True), (3, 13, True)]
+    got = contamination(spark, documents, item, near_share=0.9).select("doc_id", "n_hit", "n_items", "n_near_items")
+    assert _rows(got) == {1: (0, 0, 1), 2: (0, 0, 0), 3: (26, 1, 1), 4: (0, 0, 0)}
