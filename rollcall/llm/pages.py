@@ -1,7 +1,8 @@
 """Extract the main text of web pages with two passes of block rules.
 
-Markup that never holds the article is left out while reading. The first pass
-then judges each block by its share of link text, its length and its share of
+Markup that never holds the article is left out while reading. Elements named
+like boilerplate are left out next, unless they hold ``main`` or most of the
+page's own words and so wrap the article. The first pass then judges each block by its share of link text, its length and its share of
 stop words. Short blocks stay open; the second pass gives them the label of the
 nearest decided neighbour.
 """
@@ -9,6 +10,7 @@ nearest decided neighbour.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -22,12 +24,16 @@ from rollcall.llm.word_arrays import slices
 _STOP_WORDS = frozenset(STOP_WORDS)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-_SKIPPED = frozenset("head title script style noscript template svg canvas iframe object form button select textarea nav footer aside dialog menu".split())
+_SKIPPED = frozenset("head title script style noscript template svg canvas iframe object button select textarea nav footer aside dialog menu".split())
 #: Words in a class, id or role that mark what surrounds an article.
 _BOILERPLATE = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies disqus "
     "footer menu modal nav navbar navigation newsletter notice notices popup promo promoted related share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split())
+#: A name such as ``has-sidebar`` describes a layout and not the element itself.
+_LAYOUT = re.compile(r"(?:^|[^a-z0-9])(?:has|no|with|without)[^a-z0-9]")
+#: An element that holds more than this share of the words outside links is a wrapper, whatever its name.
+_WRAPPER_SHARE = 2 / 3
 _LONG, _MOST_LINKS, _STOP_SHARE = 70, 0.4, 0.15
 
 
@@ -36,6 +42,7 @@ class Block:
     text: str
     link_chars: int
     in_article: bool
+    named: tuple[int, ...]
 
 
 class _Reader(HTMLParser):
@@ -44,13 +51,15 @@ class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+        self.open: list[tuple[str, bool, bool, bool, tuple[int, ...]]] = [("", False, False, False, ())]
+        self.n_named = 0
+        self.wrappers: set[int] = set()
         self.text: list[str] = []
         self.links = 0
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.blocks.append(Block(text, self.links, self.open[-1][2]))
+            self.blocks.append(Block(text, self.links, self.open[-1][2], self.open[-1][4]))
         self.text, self.links = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -60,12 +69,18 @@ class _Reader(HTMLParser):
             self.end_block()
         if tag in _VOID:
             return
-        _, skipped, article, link = self.open[-1]
+        _, skipped, article, link, around = self.open[-1]
         own = {name: value or "" for name, value in attrs}
-        named = re.split(r"[^a-z0-9]+", " ".join(own.get(x, "") for x in ("class", "id", "role")).lower())
+        names = " ".join(own.get(x, "") for x in ("class", "id", "role")).lower().split()
+        named = re.split(r"[^a-z0-9]+", " ".join(name for name in names if not _LAYOUT.search(name)))
         hidden = "hidden" in own or re.search(r"display:\s*none", own.get("style", ""))
-        skipped = skipped or tag in _SKIPPED or tag == "header" and not article or bool(hidden) or tag not in ("html", "body", "article", "main") and not _BOILERPLATE.isdisjoint(named)
-        self.open.append((tag, skipped, article or tag in ("article", "main") or "main" in named, link or tag == "a"))
+        skipped = skipped or tag in _SKIPPED or tag == "header" and not article or bool(hidden)
+        if tag == "main" or own.get("role") == "main":
+            self.wrappers.update(around)
+        elif tag == "form" or tag not in ("html", "body", "article") and not _BOILERPLATE.isdisjoint(named):
+            self.n_named += 1
+            around = (*around, self.n_named)
+        self.open.append((tag, skipped, article or tag in ("article", "main") or "main" in named, link or tag == "a", around))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
@@ -76,7 +91,7 @@ class _Reader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        _, skipped, _, link = self.open[-1]
+        _, skipped, _, link, _ = self.open[-1]
         if not skipped:
             self.text.append(data)
             self.links += link * len(data.strip())
@@ -112,14 +127,24 @@ def _second_pass(labels: list[bool | None], undecided: bool) -> list[bool]:
     return [min(a, b, key=lambda x: (x[0], not x[1]))[1] for a, b in zip(before, reversed(after))]
 
 
+def _without_boilerplate(blocks: list[Block], wrappers: set[int]) -> list[Block]:
+    """The blocks outside elements named like boilerplate, except those that wrap the article."""
+    held = Counter()
+    for block in blocks:
+        held.update(dict.fromkeys((0, *block.named), len(block.text) - block.link_chars))
+    wrappers = wrappers | {element for element, size in held.items() if size > _WRAPPER_SHARE * held[0]}
+    return [block for block in blocks if wrappers.issuperset(block.named)]
+
+
 def main_text(html: str | None) -> str:
     """The blocks of the page's main text, one to a line; empty if there is none."""
     reader = _Reader()
     reader.feed(html or "")
     reader.close()
     reader.end_block()
-    has_article = any(block.in_article for block in reader.blocks)
-    inside = [block for block in reader.blocks if block.in_article or not has_article]
+    blocks = _without_boilerplate(reader.blocks, reader.wrappers)
+    has_article = any(block.in_article for block in blocks)
+    inside = [block for block in blocks if block.in_article or not has_article]
     labels = _second_pass([_first_pass(block, has_article) for block in inside], has_article)
     return "\n".join(block.text for block, good in zip(inside, labels) if good)
 

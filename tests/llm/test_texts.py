@@ -69,6 +69,10 @@ def test_page_text(spark):
     assert main_text(page) == f"Head & tail\nShort.\n{long} More text"
     bare = f"<div><a href=/a>One</a> <a href=/b>Two</a></div><p>Lead</p><p>{long}</p><p>End</p><div><a href=/c>{long}</a></div>"
     assert main_text(bare).split("\n")[-3:-1] == ["Lead", long] or main_text(bare) == f"Lead\n{long}\nEnd"
+    for name in ("layout has-sidebar", "no-sidebar", "page sidebar-left", "widget"):
+        for tag in ("article", "main", "div"):
+            wrapped = f"<p>Cookies</p><div class='{name}'><{tag}><p>{long}</p><p>{long}</p></{tag}><div class=sidebar>{long}</div></div>"
+            assert main_text(wrapped).endswith(f"{long}\n{long}") and main_text(wrapped).count(long) == 2
     rows = [(1, "u", page), (2, None, None), (3, "u", ""), (4, "u", "<p"), (5, "u", "</b></article><article>")]
     got = {row.page_id: (row.url, row.text, row.n_chars) for row in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[1][2] == len(got[1][1]) and {got[i][1:] for i in (2, 3, 5)} == {("", 0)}
