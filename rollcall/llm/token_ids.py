@@ -2,7 +2,8 @@
 
 Words repeat far more often than they are new, so each Python worker keeps the
 ids of the words it has seen. A text may be cut before a space without changing
-its ids, except within runs of white space; such texts are encoded whole. Most
+its ids, except within runs of white space or where it spells out an added token;
+such texts are encoded whole. Most
 new words are made of known parts, and only new parts go to the BPE model.
 """
 
@@ -42,7 +43,7 @@ class TextEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.kind = "H" if self.dtype.itemsize == 2 else "I"
@@ -79,7 +80,7 @@ class TextEncoder:
         if len(self.known) > _REMEMBERED:
             self.known.clear()
             self.parts.clear()
-        whole = [i for i, text in enumerate(texts) if text and _UNSAFE.search(text)]
+        whole = [i for i, text in enumerate(texts) if text and (_UNSAFE.search(text) or any(token in text for token in self.added))]
         words = [(text or "").split(" ") for text in texts]
         for i in whole:
             words[i] = [""]

@@ -24,6 +24,7 @@ def _ids(texts) -> dict[int, list[int]]:
 def test_remembered_words_change_no_ids():
     texts = ["", " a", "a  b", "a   b ", "a \n b", "a\n \tb", "x ", "x  ", " \n", "don't  stop\n\nnow  ", None, "é ü  z"]
     texts += ["we'll o'tis 'sx a's. x1y2-é, ß×² жук5! 漢字 a漢 \u00adq a\tb", "we'll re.\nLe we'll x\x00y"]
+    texts += ["<|endoftext|>", "a b<|endoftext|> c", "a <|endoftext|>b  c", "a <|endoftext |>"]
     expected = list(_ids(dict(enumerate(texts))).values())
     own = encoder(tokenizer_file())
     assert [np.frombuffer(raw, own.dtype).tolist() for raw in own.encode(texts)] == expected
