@@ -125,7 +125,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
     The files' own rows give the running start; a file's ids are read in runs.
     """
     before = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
-    placed = files.withColumn("base", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
+    bases = files.select("path", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("base"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, docs, lengths, base in (row.values() for batch in batches for row in batch.to_pylist()):
@@ -137,7 +137,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
             columns = [pa.array(docs, pa.int64()), pa.array(stops - lengths + base), pa.array(lengths, pa.int64()), pa.array(crc, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    spread = placed.select("path", "doc_ids", "lengths", "base").repartition("path")
+    spread = files.select("path", "doc_ids", "lengths").join(bases, "path").repartition("path")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

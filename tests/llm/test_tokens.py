@@ -83,6 +83,8 @@ def test_token_files_round_trip(spark, documents, no_documents, texts):
         expected[i] = (start, len(ids) + 1, zlib.crc32(np.array([*ids, 0], "<u4").tobytes()))
         start += len(ids) + 1
     assert {row[0]: tuple(row)[1:] for row in read_token_files(files).collect()} == expected
+    plan = read_token_files(files)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and "doc_ids" not in plan[plan.index("Window"):].split("\n")[1]
     assert write_token_files(no_documents, tempfile.mkdtemp(prefix="tokens-"), tokenizer_file(), 0).count() == 0
 
 
