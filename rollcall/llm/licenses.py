@@ -3,7 +3,8 @@
 Texts are first reduced to words in lower case. A keyword test lets the few texts
 that may hold a statement through to the signatures. These form one ordered
 alternation, so that at each place the first rule that fits wins and takes its
-whole interval with it; whatever lies inside is not reported again.
+whole interval with it; whatever lies inside is not reported again. Rules end with
+the name: a version after it is left for the next name, as in "3 clause bsd".
 """
 
 from __future__ import annotations
@@ -79,13 +80,13 @@ NOTICES = (
     (r"(proprietary and confidential|unauthorized copying)", "proprietary", 0.9),
     (r"copyright (c |\d{4})", "copyright", 0.4),
 )
-_VERSION = r"( version)?( v?\d+( \d+)*)?( or( any)? later( version)?| only)?"
-_MAY_HOLD = rf"(?i)licen[sc]e|copyright|reserved|permission|redistribut|proprietary|unauthorized|public{_GAP}domain|creative|cc0|cc{_GAP}by|gpl|gfdl|eupl|[me]pl|cddl|odbl|sspl|wtfpl|bsd|general{_GAP}public"
+#: A text without a license name, notice or base phrase at the start of a word holds no statement.
+_MAY_HOLD = rf"(?i)(?<!{_WORD[:-1]})(?:{'|'.join([*BASE_PHRASES, *(p for p, _, _ in NOTICES), *LICENSES.values()])})".replace(" ?", f"(?:{_GAP})?").replace(" ", _GAP)
 
 
 def signature_rules() -> list[tuple[str, str, float]]:
     """All rules in the order in which they are tried: pattern over words, label and strength."""
-    named = [(form.format(name) + _VERSION, label, strength) for form, strength in STATEMENTS for label, name in LICENSES.items()]
+    named = [(form.format(name), label, strength) for form, strength in STATEMENTS for label, name in LICENSES.items()]
     return [*NOTICES, *named]
 
 

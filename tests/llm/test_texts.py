@@ -47,6 +47,12 @@ def test_license_statements(spark):
     assert [got[i].labels for i in (1, 2, 5, 7, 10)] == ["cc-by,cc-by-nc,reserved", "gpl", "", "mit", "apache"]
 
 
+def test_neighbouring_licenses_are_all_found(spark):
+    rows = [(1, "MIT License, 3-clause BSD"), (2, "CC Zero"), (3, "GPL 2, 2-clause BSD; Apache License 2.0"), (4, "GNU Lesser General Public License 3")]
+    got = {row.doc_id: row.labels for row in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: "bsd-3-clause,mit", 2: "cc0", 3: "apache,bsd-2-clause,gpl", 4: "gpl,lgpl"}
+
+
 def test_languages(spark, no_documents):
     pick = random.Random(4)
     parts = {"xa": "ka lo mi ta ro".split(), "xb": "schu gen bei ung ler".split(), "xc": "éau ouè tion que ré".split()}
