@@ -68,6 +68,14 @@ class Words:
         """For each word index, the index of its text."""
         return np.searchsorted(self.first, words, side="right") - 1
 
+    def numbered(self) -> tuple[np.ndarray, pa.Array]:
+        """A number for each word, the same for equal words only, and the words by number."""
+        sizes = self.ends - self.starts
+        offsets = np.r_[0, np.cumsum(sizes)]
+        letters = self.data[np.repeat(self.starts - offsets[:-1], sizes) + np.arange(offsets[-1])]
+        found = pa.Array.from_buffers(pa.large_string(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]).dictionary_encode()
+        return found.indices.to_numpy().astype(np.int64), found.dictionary.cast(pa.string())
+
 
 def scan_words(texts: pa.Array, separators: bytes, fold_case: bool = False) -> Words:
     """Find and hash the words of all texts; a null text has none.
