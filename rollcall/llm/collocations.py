@@ -28,6 +28,8 @@ BREAKS = bytes(b".,;:!?\n\x0b\x0c\r")
 #: At most 8, as three bits of a pair's key name its shard.
 SHARDS = 4
 _SLOT_BITS = 20
+#: Bytes of text that a task works on at a time.
+_SLICE = 1 << 19
 
 
 def _read(part: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -51,7 +53,7 @@ def frequent_pairs(documents: DataFrame, least: int) -> np.ndarray:
     names = ["key", "n"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in slices(batch, "text")):
+        for part in (part for batch in batches for part in slices(batch, "text", _SLICE)):
             words, follows, text = _read(part)
             at, pairs = _pairs(words, follows, part.column("lang_hash").to_numpy().view(np.uint64)[text])
             shard = part.column("shard").to_numpy().astype(np.uint64)[text[at]]
@@ -74,7 +76,7 @@ def phrase_counts(documents: DataFrame, table: np.ndarray, longest: int) -> Data
     names = ["lang", "phrase", "words", "n"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in slices(batch, "text")):
+        for part in (part for batch in batches for part in slices(batch, "text", _SLICE)):
             words, follows, text = _read(part)
             numbers, terms = words.numbered()
             at, pairs = _pairs(words, follows, part.column("lang_hash").to_numpy().view(np.uint64)[text])
