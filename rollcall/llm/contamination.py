@@ -20,11 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm.word_arrays import NOT_ALPHANUMERIC, scan_words, slices
+from rollcall.llm.word_arrays import NOT_ALPHANUMERIC, count_words, scan_words, slices
 from rollcall.session import shared_dir
 
 _TABLE_BITS = 22
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def windows(items: DataFrame, size: int) -> DataFrame:
@@ -120,6 +119,16 @@ def passages(spark: SparkSession, documents: DataFrame, items: DataFrame, size:
     return near.dropDuplicates(["doc_id", "start", "phrase"]).drop("phrase")
 
 
+def word_counts(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``n_words`` of every row."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in slices(batch, "text")):
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(count_words(part.column("text"), NOT_ALPHANUMERIC))], ["doc_id", "n_words"])
+
+    return documents.select("doc_id", "text").mapInArrow(count, "doc_id long, n_words long")
+
+
 def contamination(spark: SparkSession, documents: DataFrame, items: DataFrame, size: int = 13, near_share: float | None = None) -> DataFrame:
     """Return ``doc_id``, ``n_words``, ``n_hit``, ``n_items``, ``items`` and ``contaminated`` for each document.
 
@@ -145,7 +154,7 @@ def contamination(spark: SparkSession, documents: DataFrame, items: DataFrame, s
 
     hits = hits.select("doc_id", F.aggregate("spans", begin, cover)["n_hit"].alias("n_hit"))
     named = found.select("doc_id", F.explode("items").alias("item")).distinct().groupBy("doc_id").agg(F.array_sort(F.collect_list("item")).alias("items"))
-    counted = documents.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("n_words"))
+    counted = word_counts(documents)
     joined = counted.join(hits.join(named, "doc_id"), "doc_id", "left").na.fill(0, ["n_hit"])
     items = F.coalesce("items", F.array().cast("array<string>"))
     columns = ["doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"), items.alias("items"), F.expr("n_hit > 0 and 20 * n_hit >= n_words").alias("contaminated")]

@@ -124,9 +124,9 @@ def train(labelled: DataFrame, most_examples: int = 4000, epochs: int = 3, rate:
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([UNDETERMINED], np.zeros((1 << _FEATURE_BITS, 1), np.float32), np.zeros(1), 1.0)
-    shares = labelled.sparkSession.createDataFrame([(k, most_examples / len(sizes) / v) for k, v in sizes.items()], "lang string, share double")
+    shares = F.create_map(*(F.lit(x) for k, v in sizes.items() for x in (k, most_examples / len(sizes) / v)))
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    examples = _examples(labelled.join(shares, "lang").where(chance < F.col("share")).limit(most_examples))
+    examples = _examples(labelled.where(chance < shares[F.col("lang")]).limit(most_examples))
     examples = [(languages.index(lang), features, _SCALE * counts / counts.sum() * idf[features]) for lang, features, counts in examples]
     order = np.random.default_rng(7).permutation(len(examples))
     held, order = order[: len(order) // 5], order[len(order) // 5 :]
@@ -171,6 +171,17 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
+def keep_identified(documents: DataFrame, model: LanguageModel, least_score: float) -> DataFrame:
+    """The rows whose text has a letter and a language of at least ``least_score``, with all their columns."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in slices(batch, "text", 1 << 20)):
+            chances, known = model.probabilities(part.column("text").to_pylist())
+            yield part.filter(pa.array(known & (chances.max(1) >= least_score)))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def held_out() -> Column:
     """Whether a document is kept from training: one in five, by the CRC-32 of its id."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

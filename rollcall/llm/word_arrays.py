@@ -103,6 +103,21 @@ def scan_words(texts: pa.Array, separators: bytes, fold_case: bool = False) -> W
     return Words(data, starts, ends, np.searchsorted(starts, offsets), mix(span_hashes(_BYTE_VALUES[data], starts, ends)))
 
 
+def count_words(texts: pa.Array, separators: bytes) -> np.ndarray:
+    """The number of words of each text, 0 for null."""
+    texts = texts.fill_null("").cast(pa.large_binary())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    inside = np.ones(256, bool)
+    inside[np.frombuffer(separators, np.uint8)] = False
+    here = inside[np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]]
+    offsets = offsets - offsets[0]
+    begins = np.flatnonzero(here[1:] & ~here[:-1]) + 1
+    first = np.searchsorted(begins, offsets)
+    # A text that begins with a word counts it whatever stands before it.
+    opens = np.append(here, False)[offsets[:-1]] & (np.diff(offsets) > 0)
+    return np.diff(np.searchsorted(begins, offsets)) + (opens & (np.append(begins, -1)[first[:-1]] != offsets[:-1]))
+
+
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``most_bytes`` of text, so that scratch arrays stay small.
 
