@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm.contamination import contamination
-from rollcall.llm.languages import UNDETERMINED, held_out, identify, train
+from rollcall.llm.languages import held_out, keep_identified, train
 from rollcall.llm.near_duplicates import near_duplicate_groups
 from rollcall.llm.packing import pack_documents
 from rollcall.llm.repeated_spans import remove_repeated_spans
@@ -20,11 +20,14 @@ from rollcall.session import new_work_dir, shared_dir
 LEAST_CERTAIN = 0.5
 
 
+def _with_ids(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose ids are kept. Each task looks up its share of the ids, so that no texts are sorted."""
+    return docs.join(kept.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter and those whose language stays uncertain."""
-    found = identify(docs, train(docs.where(~held_out())))
-    kept = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_CERTAIN))
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi")
+    return keep_identified(docs, train(docs.where(~held_out())), LEAST_CERTAIN)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +35,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         shared_dir(spark)
         docs = docs.dropDuplicates(["doc_id"]).checkpoint()
-    return docs.join(near_duplicate_groups(spark, docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return _with_ids(docs, near_duplicate_groups(spark, docs).where("kept"))
 
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +48,7 @@ def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold benchmark passages."""
     found = contamination(spark, docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.where("not contaminated").select("doc_id"), "doc_id", "left_semi")
+    return _with_ids(docs, found.where("not contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
