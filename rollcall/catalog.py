@@ -5,7 +5,8 @@ named ``timeclock.parquet``, ``postings.parquet``, ``org_units.parquet``,
 ``leaves.parquet`` and ``export_files.parquet``) and returns the job's
 result as a lazy DataFrame.  The audit period comes from the session
 settings ``rollcall.period.start`` and ``rollcall.period.end`` (ISO dates),
-and defaults to March 2025; ``rollcall.top_k`` sets the ranking depth.
+and defaults to March 2025; ``rollcall.top_k`` sets the ranking depth, and
+``rollcall.backlog.last_day`` the day up to which the posting backlog is counted.
 Jobs that write output do so in a fresh folder under the session's shared
 folder (``spark.checkpoint.dir``) and return the rows read back.
 """
@@ -20,6 +21,7 @@ from rollcall.plans import audit as A
 from rollcall.plans import clean as C
 from rollcall.plans import ingest as I
 from rollcall.plans import leaves as L
+from rollcall.plans import postings as O
 from rollcall.plans import quality as Q
 from rollcall.plans import reports as P
 from rollcall.plans import run as R
@@ -30,6 +32,7 @@ from rollcall.sources.tables import Exports
 DEFAULT_START = "2025-03-01"
 DEFAULT_END = "2025-03-31"
 DEFAULT_TOP_K = 10
+DEFAULT_LAST_DAY = "2025-04-30"
 
 
 def period(spark: SparkSession) -> tuple[str, str]:
@@ -176,6 +179,31 @@ def audit_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return A.audit_rejects(_placed(spark, Exports(spark, folder)))
 
 
+def reject_unit_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered units named like the school sectors that the audit rejects."""
+    return S.reject_unit_candidates(audit_rejects(spark, folder), Exports(spark, folder).org_units)
+
+
+def misposted_absences(spark: SparkSession, folder: str) -> DataFrame:
+    """Report rows posted under another contract or time of day."""
+    x = Exports(spark, folder)
+    return O.misposted_absences(_report(spark, x), _posted(x), _clean_timeclock(x))
+
+
+def posting_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Days between each absence in the period and the postings that clear it."""
+    x = Exports(spark, folder)
+    return O.posting_delay(_unjustified(spark, x), x.postings, x.posting_times)
+
+
+def posting_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Absences of the period not yet posted, per region and day."""
+    x = Exports(spark, folder)
+    placed = A.place_absences(_unjustified(spark, x), _dimension(x))
+    last_day = spark.conf.get("rollcall.backlog.last_day", DEFAULT_LAST_DAY)
+    return O.posting_backlog(placed, posting_delay(spark, folder), period(spark)[0], last_day)
+
+
 def monthly_audit_report(spark: SparkSession, folder: str) -> DataFrame:
     """The audit report for every month present in the time clock."""
     x = Exports(spark, folder)

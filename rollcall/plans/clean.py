@@ -40,14 +40,9 @@ def clean_leaves(leaves: DataFrame) -> DataFrame:
     )
 
 
-def posted_absences(postings: DataFrame, codes=POSTED_CODES) -> DataFrame:
-    """Postings under the unjustified-absence codes, one row per job and day.
-
-    Codes must match exactly.  Among postings of one (matricula, vinculo,
-    day), where a null day is one value, the one first in the export wins;
-    ``qtd`` is its amount in days, code 34 being converted from minutes.
-    """
-    kept = postings.where(F.col("frequencia").isin(list(codes))).select(
+def unjustified_postings(postings: DataFrame, codes=POSTED_CODES) -> DataFrame:
+    """Every posting whose code is exactly one of ``codes``, with its job, day and amount typed."""
+    return postings.where(F.col("frequencia").isin(list(codes))).select(
         to_id("numfunc").alias("matricula"),
         to_id("numvinc").alias("vinculo"),
         parse_day_first("dtini").alias("data_frequencia"),
@@ -55,8 +50,17 @@ def posted_absences(postings: DataFrame, codes=POSTED_CODES) -> DataFrame:
         posted_quantity("frequencia", "quantidade").alias("qtd"),
         F.col("source_order").cast("bigint").alias("source_order"),
     )
-    first = keep_first(kept, ["matricula", "vinculo", "data_frequencia"], ["source_order"],
-                       ["frequencia", "qtd"])
+
+
+def posted_absences(postings: DataFrame, codes=POSTED_CODES) -> DataFrame:
+    """Postings under the unjustified-absence codes, one row per job and day.
+
+    Codes must match exactly.  Among postings of one (matricula, vinculo,
+    day), where a null day is one value, the one first in the export wins;
+    ``qtd`` is its amount in days, code 34 being converted from minutes.
+    """
+    first = keep_first(unjustified_postings(postings, codes), ["matricula", "vinculo", "data_frequencia"],
+                       ["source_order"], ["frequencia", "qtd"])
     return first.select("matricula", "vinculo", "data_frequencia", "frequencia", "qtd", "source_order")
 
 

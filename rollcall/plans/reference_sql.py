@@ -487,3 +487,54 @@ SELECT DISTINCT month,
   kind, dre, municipio, unit, nome, matricula, vinculo, mf, data_frequencia, saldo_faltante
 FROM placed WHERE status = 'ok'
 """
+
+POSTING_DELAY_SQL = f"""
+WITH p AS (SELECT CAST(source_order AS BIGINT) AS source_order, {_id('numfunc')} AS matricula,
+                  {_id('numvinc')} AS vinculo, {_day_first('dtini')} AS data_frequencia
+           FROM postings
+           WHERE frequencia IN ('8 - FALTA INJUSTIFICADA', '34 - FALTA INJUSTIFICADA PROPORCIONAL')),
+t AS (SELECT source_order, {_day_first('lancado_em')} AS posted_at FROM posting_times)
+SELECT p.*, posted_at,
+       CAST(date_diff('day', CAST(data_frequencia AS DATE), CAST(posted_at AS DATE)) AS INT) AS delay_days
+FROM p LEFT JOIN t USING (source_order)
+WHERE (matricula, vinculo, data_frequencia) IN
+      (SELECT (matricula, vinculo, data_frequencia) FROM ({UNJUSTIFIED_IN_PERIOD_SQL}))
+"""
+
+_ALL_PLACED = _PLACED.replace(f"WITH u AS ({UNPOSTED_ABSENCES_SQL}),", f"WITH u AS ({UNJUSTIFIED_IN_PERIOD_SQL}),")
+
+# Every absence is compared with every day up to the end of April 2025.
+POSTING_BACKLOG_SQL = _ALL_PLACED + f"""
+, d AS (SELECT matricula, vinculo, data_frequencia, CAST(min(posted_at) AS DATE) AS closes
+        FROM ({POSTING_DELAY_SQL}) GROUP BY ALL),
+a AS (SELECT DISTINCT kind, dre, matricula, vinculo, data_frequencia FROM placed WHERE status = 'ok'),
+o AS (SELECT kind, dre, CAST(data_frequencia AS DATE) AS opens, closes
+      FROM a LEFT JOIN d USING (matricula, vinculo, data_frequencia)
+      WHERE d.matricula IS NULL OR closes IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(DATE '2025-03-01', DATE '2025-04-30', INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT kind, dre, day, count(*) FILTER (opens <= day AND (closes IS NULL OR closes > day)) AS open
+FROM o, days GROUP BY ALL
+"""
+
+MISPOSTED_ABSENCES_SQL = f"""
+WITH r AS ({AUDIT_REPORT_SQL}), p AS ({POSTED_ABSENCES_SQL}), c AS ({CLEAN_TIMECLOCK_SQL})
+SELECT r.*, p.vinculo AS posted_vinculo, p.data_frequencia AS posted_day, p.frequencia
+FROM r JOIN p ON r.matricula = p.matricula AND r.matricula <> 0
+             AND CAST(r.data_frequencia AS DATE) = CAST(p.data_frequencia AS DATE)
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE contains(c.mf, 'INJUSTIFICADA') AND c.matricula = p.matricula
+                                   AND c.vinculo = p.vinculo AND c.data_frequencia = p.data_frequencia)
+"""
+
+
+def _name(c: str) -> str:
+    """A name without regard to letter case and outer white space."""
+    return f"upper(regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g'))"
+
+
+REJECT_UNIT_CANDIDATES_SQL = f"""
+WITH s AS (SELECT setor, reason, count(*) AS rejects FROM ({AUDIT_REJECTS_SQL})
+           WHERE reason IN ('bad_code', 'no_region') GROUP BY ALL),
+n AS (SELECT *, CASE WHEN strpos(setor, '-') > 0 THEN substr(setor, strpos(setor, '-') + 1) END AS name FROM s)
+SELECT setor, reason, rejects, source_order, tp_lotacao, lotacao, dre, municipio, cod_lotacao_seap, cod_lotacao
+FROM n LEFT JOIN org_units ON {_name('name')} = {_name('lotacao')}
+"""

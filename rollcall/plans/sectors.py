@@ -81,6 +81,22 @@ def school_sector_lookup(timeclock: DataFrame, dimension: DataFrame) -> DataFram
                          "dre", "municipio", status.alias("status"))
 
 
+def reject_unit_candidates(rejects: DataFrame, org_units: DataFrame) -> DataFrame:
+    """The registered units named like each school sector whose absences were rejected.
+
+    Names are compared without regard to letter case and outer white space. Rejects
+    are counted per sector text before the join. A sector without a unit of its name
+    stays, with null unit columns, and a unit listed twice is two candidates.
+    """
+    sectors = rejects.where(F.col("reason").isin("bad_code", "no_region")).groupBy("setor", "reason").agg(
+        F.count(F.lit(1)).alias("rejects"))
+    named = sectors.withColumn("_name", F.upper(strip_unicode(sector_description("setor"))))
+    units = org_units.withColumn("_name", F.upper(strip_unicode("lotacao")))
+    return named.join(units, "_name", "left").select(
+        "setor", "reason", "rejects", F.col("source_order").cast("bigint").alias("source_order"), "tp_lotacao", "lotacao",
+        "dre", "municipio", "cod_lotacao_seap", "cod_lotacao")
+
+
 def region_of_sector(timeclock: DataFrame) -> DataFrame:
     """Region and cleaned unit label of each distinct administrative sector text."""
     sectors = timeclock.select("setor").where(F.col("setor").isNotNull() & ~F.col("setor").rlike("^[0-9]")) \

@@ -7,6 +7,7 @@ POSTINGS_COLUMNS = ["source_order", "numfunc", "numvinc", "dtini", "frequencia",
 ORG_UNITS_COLUMNS = ["source_order", "tp_lotacao", "dre", "municipio", "lotacao", "cod_lotacao_seap",
                      "cod_lotacao"]
 LEAVES_COLUMNS = ["source_order", "func", "vinc", "tipo", "data_inicial", "data_final"]
+POSTING_TIMES_COLUMNS = ["source_order", "lancado_em"]
 EXPORT_FILES_COLUMNS = ["file_name", "content"]
 
 EXPORTS = {
@@ -14,6 +15,7 @@ EXPORTS = {
     "postings": POSTINGS_COLUMNS,
     "org_units": ORG_UNITS_COLUMNS,
     "leaves": LEAVES_COLUMNS,
+    "posting_times": POSTING_TIMES_COLUMNS,
     "export_files": EXPORT_FILES_COLUMNS,
 }
 

@@ -68,6 +68,10 @@ class Exports:
     def leaves(self) -> DataFrame:
         return read_export(self.spark, self.folder, "leaves")
 
+    @property
+    def posting_times(self) -> DataFrame:
+        return read_export(self.spark, self.folder, "posting_times")
+
     @property
     def export_files(self) -> DataFrame:
         return read_export(self.spark, self.folder, "export_files")

@@ -51,6 +51,10 @@ CASES = [
     ("absence_streaks", R.ABSENCE_STREAKS_SQL),
     ("column_width_profile", R.COLUMN_WIDTH_PROFILE_SQL),
     ("monthly_audit_report", R.MONTHLY_AUDIT_REPORT_SQL),
+    ("posting_delay", R.POSTING_DELAY_SQL),
+    ("posting_backlog", R.POSTING_BACKLOG_SQL),
+    ("misposted_absences", R.MISPOSTED_ABSENCES_SQL),
+    ("reject_unit_candidates", R.REJECT_UNIT_CANDIDATES_SQL),
 ]
 
 
