@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # ASCII white space; no thousands separators and no decimal comma.
 _DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
+_WITH_EXPONENT = r"^\s*([+-]?)(\d*)\.?(\d*)[eE]([+-]?\d+)\s*$"
+
 
 def to_id(c: Column | str) -> Column:
     """Lenient employee or contract number.
@@ -19,10 +21,19 @@ def to_id(c: Column | str) -> Column:
     each other.
     """
     c = F.col(c) if isinstance(c, str) else c
-    # A decimal keeps ten places and would round the next one up.
-    cut = F.regexp_replace(c, r"(\.\d{10})\d+", "$1")
-    number = F.when(c.rlike(_DECIMAL_TEXT), cut.try_cast("decimal(38,10)"))
-    return F.coalesce(number.try_cast("bigint"), F.lit(0).cast("bigint"))
+    plain = F.regexp_extract(c, r"^\s*([+-]?\d*)", 1)
+    whole = F.when(c.rlike("[eE]"), _shifted(c)).otherwise(plain)
+    return F.coalesce(F.when(c.rlike(_DECIMAL_TEXT), whole.try_cast("bigint")), F.lit(0).cast("bigint"))
+
+
+def _shifted(c: Column) -> Column:
+    """The whole part of a number with an exponent, found by moving the point within its digits."""
+    sign, before, after, exponent = (F.regexp_extract(c, _WITH_EXPONENT, i) for i in range(1, 5))
+    digits = F.concat(before, after)
+    point = F.char_length(before) + exponent.try_cast("int").cast("bigint")
+    # Twenty zeros after any digit but 0 exceed a bigint, so more make no difference.
+    length = F.greatest(F.least(point, F.char_length(digits) + F.lit(20)), F.lit(0)).cast("int")
+    return F.concat(sign, F.rpad(digits, length, F.lit("0")))
 
 
 def to_code(c: Column | str) -> Column:

@@ -1,10 +1,9 @@
 """Point-in-interval joins that stay linear when one key holds many rows.
 
-Each closed interval ``[start, end]`` is cut into the maximal aligned
-power-of-two blocks of a dyadic (segment-tree) decomposition of the time
-axis, at most two blocks per level.  A point lies in an interval exactly
-when one of the point's ancestor blocks (one per level) is a block of that
-interval, and in exactly one of them.  So:
+Time is cut into aligned blocks of several sizes. An interval consists of a few
+blocks that do not overlap, and a point lies in one block of each size. So a point
+lies in an interval exactly when one of the point's blocks is a block of that
+interval, and in exactly one of them:
 
 * the blocks of all intervals can be pre-aggregated per (key, level, block)
   before any join, for example to the first interval in file order;
@@ -12,8 +11,10 @@ interval, and in exactly one of them.  So:
   equi-join that Spark shuffles or broadcasts like any other;
 * no pair of rows within a key is ever formed, however hot the key.
 
-Times are counted in microseconds from 0001-01-01, which keeps every
-representable timestamp within ``LEVELS`` bits.
+Most times are midnights, so there are two indexes. The first numbers each day's
+midnight and the rest of that day, and holds the whole days of an interval. The
+second holds the microseconds of a first or last day that an interval covers in part,
+which only a bound with a time of day causes. A midnight needs the first index only.
 """
 
 from __future__ import annotations
@@ -25,13 +26,22 @@ from pyspark.sql import functions as F
 
 from rollcall.session import shared_dir
 
-# Levels of the decomposition: 2 ** LEVELS microseconds exceed year 9999.
-LEVELS = 59
+# Sizes of blocks in either index: each is 8 or 16 times the next smaller one.
+_DAY_LEVELS, _DAY_BITS = 8, 3
+_TIME_LEVELS, _TIME_BITS = 10, 4
+# Microseconds of a day fit these bits, so a day's blocks hold no other day's times.
+_DAY_SHIFT = _TIME_LEVELS * _TIME_BITS
+_DAY_MICROS = 86_400_000_000
 
 
-def ntz_micros(ts: Column) -> Column:
-    """Microseconds since 0001-01-01 of a naive timestamp, independent of time zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit("0001-01-01 00:00:00").cast("timestamp_ntz"), ts)
+def _day(ts: Column) -> Column:
+    """Days since 0001-01-01 of a naive timestamp."""
+    return F.date_diff(ts.cast("date"), F.lit("0001-01-01").cast("date")).cast("bigint")
+
+
+def _time(ts: Column) -> Column:
+    """Microseconds since midnight."""
+    return F.timestamp_diff("MICROSECOND", ts.cast("date").cast("timestamp_ntz"), ts)
 
 
 def _shl(value: Column, bits: Column) -> Column:
@@ -42,24 +52,53 @@ def _shr(value: Column, bits: Column) -> Column:
     return F.call_function("shiftright", value, bits)
 
 
-def _interval_blocks(df: DataFrame, lo: str, hi: str) -> DataFrame:
-    """Rows of ``df`` times the dyadic blocks of ``[lo, hi]``: adds ``_level``, ``_block``."""
-    k = F.col("_level")
-    size = _shl(F.lit(1).cast("bigint"), k)
-    first = _shr(F.col(lo) + size - 1, k)          # first block fully inside
-    last = _shr(F.col(hi) + 1, k) - 1               # last block fully inside
-    inside = first <= last
-    left = F.when(inside & (first % 2 == 1), first)
-    right = F.when(inside & (last % 2 == 0), last)
-    return (df.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))))
-            .withColumn("_block", F.explode(F.array(left, right)))
-            .where(F.col("_block").isNotNull()))
+def _run(first: Column, last: Column) -> Column:
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+
+
+def _blocks(lo: Column, hi: Column, levels: int, bits: int, first_level: int) -> Column:
+    """The fewest aligned blocks that make up ``[lo, hi]``, as an array of (``_level``, ``_block``)."""
+    def of_level(k: Column) -> Column:
+        first = _shr(lo + _shl(F.lit(1).cast("bigint"), k * bits) - 1, k * bits)   # first block fully inside
+        last = _shr(hi + 1, k * bits) - 1                                           # last block fully inside
+        # Blocks inside a larger one that also fits are left to the next level.
+        low, high = _shr(first + (1 << bits) - 1, F.lit(bits)), _shr(last + 1, F.lit(bits))
+        split = (low < high) & (k < levels - 1)
+        runs = F.concat(_run(first, F.when(split, (low * (1 << bits)) - 1).otherwise(last)),
+                        _run(F.when(split, high * (1 << bits)).otherwise(last + 1), last))
+        return F.transform(runs, lambda block: F.struct((k + first_level).alias("_level"), block.alias("_block")))
+
+    return F.when(lo <= hi, F.flatten(F.transform(F.sequence(F.lit(0), F.lit(levels - 1)), of_level)))
+
+
+def _interval_blocks(df: DataFrame, start: str, end: str) -> DataFrame:
+    """Rows of ``df`` times the blocks of the closed interval: adds ``_level``, ``_block``."""
+    marked = df.select("*", _day(F.col(start)).alias("_d0"), _time(F.col(start)).alias("_t0"),
+                       _day(F.col(end)).alias("_d1"), _time(F.col(end)).alias("_t1"))
+    d0, t0, d1, t1 = (F.col(c) for c in ("_d0", "_t0", "_d1", "_t1"))
+    one_day = d0 == d1
+    whole = _blocks(2 * (d0 + (t0 > 0).cast("bigint")), 2 * d1, _DAY_LEVELS, _DAY_BITS, 0)
+
+    def part(day: Column, lo: Column, hi: Column) -> Column:
+        base = _shl(day, F.lit(_DAY_SHIFT))
+        return _blocks(base + lo, base + hi, _TIME_LEVELS, _TIME_BITS, _DAY_LEVELS)
+
+    opening = F.when(t0 > 0, part(d0, t0, F.when(one_day, t1).otherwise(_DAY_MICROS - 1)))
+    closing = F.when((t1 > 0) & ~(one_day & (t0 > 0)), part(d1, F.lit(0), t1))
+    none = F.array().cast("array<struct<_level:int,_block:bigint>>")
+    every = F.concat(*[F.coalesce(blocks, none) for blocks in (whole, opening, closing)])
+    return marked.select(*df.columns, F.inline(every))
 
 
 def _point_blocks(df: DataFrame, at: str) -> DataFrame:
-    """Rows of ``df`` times the ancestor block of ``at`` at every level."""
-    return (df.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))))
-            .withColumn("_block", _shr(F.col(at), F.col("_level"))))
+    """Rows of ``df`` times the block of ``at`` at every level: 8 for a midnight, 18 for another time."""
+    marked = df.select("*", _day(F.col(at)).alias("_d"), _time(F.col(at)).alias("_t"))
+    last = F.when(F.col("_t") > 0, _DAY_LEVELS + _TIME_LEVELS - 1).otherwise(_DAY_LEVELS - 1)
+    level = F.col("_level")
+    in_days = _shr(2 * F.col("_d") + (F.col("_t") > 0).cast("bigint"), level * _DAY_BITS)
+    in_day = _shr(_shl(F.col("_d"), F.lit(_DAY_SHIFT)) + F.col("_t"), (level - _DAY_LEVELS) * _TIME_BITS)
+    return (marked.withColumn("_level", F.explode(F.sequence(F.lit(0), last)))
+            .select(*df.columns, "_level", F.when(level < _DAY_LEVELS, in_days).otherwise(in_day).alias("_block")))
 
 
 def _valid_intervals(intervals: DataFrame, start: str, end: str) -> DataFrame:
@@ -86,12 +125,12 @@ def first_cover(points: DataFrame, intervals: DataFrame, keys: Sequence[str], at
         points = points.checkpoint()
     blocks = (_interval_blocks(
         _valid_intervals(intervals, start, end).select(
-            *keys, ntz_micros(F.col(start)).alias("_lo"), ntz_micros(F.col(end)).alias("_hi"),
+            *keys, F.col(start).alias("_lo"), F.col(end).alias("_hi"),
             F.struct(F.col(order).alias("order"), F.col(value).alias("value")).alias("_cover")),
         "_lo", "_hi")
         .groupBy(*keys, "_level", "_block").agg(F.min("_cover").alias("_cover")))
     distinct_points = points.select(*keys, at).where(F.col(at).isNotNull()).distinct()
-    probes = _point_blocks(distinct_points.withColumn("_t", ntz_micros(F.col(at))), "_t")
+    probes = _point_blocks(distinct_points, at)
     labels = (probes.join(blocks, [*keys, "_level", "_block"], "inner")
               .groupBy(*keys, at).agg(F.min("_cover").alias(out)))
     return points.join(labels, [*keys, at], "left")
@@ -108,12 +147,12 @@ def covering_values(points: DataFrame, intervals: DataFrame, keys: Sequence[str]
     keys = list(keys)
     blocks = (_interval_blocks(
         _valid_intervals(intervals, start, end).where(F.col(value).isNotNull()).select(
-            *keys, ntz_micros(F.col(start)).alias("_lo"), ntz_micros(F.col(end)).alias("_hi"),
+            *keys, F.col(start).alias("_lo"), F.col(end).alias("_hi"),
             F.col(value).alias("_value")),
         "_lo", "_hi")
         .select(*keys, "_level", "_block", "_value").distinct())
     distinct_points = points.select(*keys, at).where(F.col(at).isNotNull()).distinct()
-    probes = _point_blocks(distinct_points.withColumn("_t", ntz_micros(F.col(at))), "_t")
+    probes = _point_blocks(distinct_points, at)
     pairs = probes.join(blocks, [*keys, "_level", "_block"], "inner").select(*keys, at, "_value").distinct()
     return pairs.groupBy(*keys, at).agg(F.sort_array(F.collect_list("_value")).alias(out))
 
@@ -134,14 +173,13 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], start: str, end
         *keys, F.col(start).alias("_s"), F.col(end).alias("_e"), F.col(order).alias("_o"),
         F.col(value).alias("_v"))
     earlier = _interval_blocks(
-        valid.select(*keys, ntz_micros(F.col("_s")).alias("_lo"), ntz_micros(F.col("_e")).alias("_hi"),
-                     F.col("_s").alias("a_s"), F.col("_e").alias("a_e"), F.col("_o").alias("a_o"),
+        valid.select(*keys, F.col("_s").alias("a_s"), F.col("_e").alias("a_e"), F.col("_o").alias("a_o"),
                      F.col("_v").alias("a_v")),
-        "_lo", "_hi").drop("_lo", "_hi")
+        "a_s", "a_e")
     later = _point_blocks(
-        valid.select(*keys, ntz_micros(F.col("_s")).alias("_t"), F.col("_s").alias("b_s"),
-                     F.col("_e").alias("b_e"), F.col("_o").alias("b_o"), F.col("_v").alias("b_v")),
-        "_t").drop("_t")
+        valid.select(*keys, F.col("_s").alias("b_s"), F.col("_e").alias("b_e"), F.col("_o").alias("b_o"),
+                     F.col("_v").alias("b_v")),
+        "b_s")
     pairs = earlier.join(later, [*keys, "_level", "_block"], "inner").where(
         (F.col("a_s") < F.col("b_s")) | ((F.col("a_s") == F.col("b_s")) & (F.col("a_o") < F.col("b_o"))))
     a_first = F.col("a_o") < F.col("b_o")

@@ -34,16 +34,37 @@ def _csv_options(day_first: bool) -> dict[str, str]:
     return options
 
 
+# Characters that would break a CSV line or a folder name, and how they are written.
+_ESCAPES = {"\n": "\\n", "\r": "\\r", "\x00": "\\0"}
+# Spark reads folders of these names as null, so such texts get a mark in front.
+_NULL_FOLDERS, _MARK = ("", "__HIVE_DEFAULT_PARTITION__"), "\\e"
+
+
 def _escaped(c: str) -> F.Column:
     """Text on one line: a CSV row with a line break could not be split among tasks."""
     text = F.replace(F.col(c), F.lit("\\"), F.lit("\\\\"))
-    return F.replace(F.replace(text, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+    for char, written in _ESCAPES.items():
+        text = F.replace(text, F.lit(char), F.lit(written))
+    return text
+
+
+def _unescaped(c: F.Column | str) -> F.Column:
+    def plain(part: F.Column) -> F.Column:
+        for char, written in _ESCAPES.items():
+            part = F.replace(part, F.lit(written), F.lit(char))
+        return part
+
+    # Between two doubled backslashes every other backslash begins an escape.
+    return F.array_join(F.transform(F.split(c, r"\\\\", -1), plain), "\\")
+
+
+def _folder_name(c: str) -> F.Column:
+    return F.when(F.col(c).isin(*_NULL_FOLDERS), F.concat(F.lit(_MARK), F.col(c))).otherwise(_escaped(c))
 
 
-def _unescaped(c: str) -> F.Column:
-    mark = F.lit("\x00")
-    text = F.replace(F.replace(F.col(c), F.lit("\\\\"), mark), F.lit("\\n"), F.lit("\n"))
-    return F.replace(F.replace(text, F.lit("\\r"), F.lit("\r")), mark, F.lit("\\"))
+def _from_folder_name(c: str) -> F.Column:
+    marked = F.col(c).startswith(_MARK)
+    return F.when(marked, F.substring(c, len(_MARK) + 1, 1 << 30)).otherwise(_unescaped(c))
 
 
 def _text_columns(columns) -> list[str]:
@@ -51,12 +72,13 @@ def _text_columns(columns) -> list[str]:
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "parquet", day_first_dates: bool = False) -> None:
-    """Write ``df`` under ``path`` with one folder per non-empty ``sheet`` value.
+    """Write ``df`` under ``path`` with one folder per ``sheet`` value that has rows.
 
     Earlier content of ``path`` is replaced as a whole (static overwrite),
     never appended to; files appear only when the job commits.  Rows are
     rebalanced by sheet, so that Spark splits a large sheet by its size.
-    CSV keeps nulls apart from empty text and writes line breaks as ``\\n``.
+    CSV keeps nulls apart from empty text and writes line breaks as ``\\n``. Folder
+    names do the same, so that every sheet value reads back as it was.
     CSV days are text: ``yyyy-MM-dd HH:mm:ss``, or with ``day_first_dates``
     ``dd/MM/yyyy`` (plus `` HH:mm:ss`` when the time is not midnight, so no
     time is lost); both read back with the day-first rule.
@@ -69,6 +91,7 @@ def write_report(df: DataFrame, path: str, fmt: str = "parquet", day_first_dates
             rendered = _csv_day("data_frequencia") if day_first_dates else \
                 F.date_format("data_frequencia", "yyyy-MM-dd HH:mm:ss")
             df = df.withColumn("data_frequencia", rendered)
+    df = df.withColumn("sheet", _folder_name("sheet"))
     writer = df.hint("rebalance", "sheet").write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer = writer.partitionBy("sheet")
     if fmt == "csv":
@@ -92,7 +115,7 @@ def read_report(spark: SparkSession, path: str, fmt: str = "parquet", columns=No
         df = df.withColumns({c: _unescaped(c) for c in _text_columns(df.columns)})
     else:
         df = spark.read.schema(schema).parquet(path)
-    return df.select(*columns)
+    return df.withColumn("sheet", _from_folder_name("sheet")).select(*columns)
 
 
 def _has_licenca(spark: SparkSession, path: str, fmt: str) -> bool:

@@ -34,6 +34,13 @@ def test_lenient_ids(spark):
     assert _one(spark, to_id, texts) == [1234, 1234, 12, 1000, 0, 0, 0, 42, 0, 0, -7, 0, 0, 0]
 
 
+def test_ids_with_exponents_keep_every_digit(spark):
+    texts = {"1.23456789012e11": 123456789012, "99999.9999999999e-1": 9999, "-12.5E1": -125, ".5e1": 5, "5.e-1": 0, "0e99": 0, "000012e-1": 1,
+             "9223372036854775807e0": 2**63 - 1, "922337203685477580.8e1": 0, "0.000000000000000000001e22": 10, "1e19": 0, "1e-99": 0,
+             "1e99999999999": 0, "1e2147483647": 0, "1e-2147483648": 0, "12.99999999999999999999": 12, "-0.9": 0, "+7": 7, "1e": 0, "e5": 0}
+    assert dict(zip(texts, _one(spark, to_id, list(texts)))) == texts
+
+
 def test_strict_codes(spark):
     assert _one(spark, to_code, ["0101", " 202 ", "12.0", "123A", "", None]) == [101, 202, None, None, None, None]
 

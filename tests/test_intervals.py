@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from rollcall.operators import intervals
 from rollcall.operators import covering_values, first_cover, merge_spans, overlapping_pairs, working_day_streaks
 
 BASE = dt.datetime(2025, 3, 1)
@@ -115,3 +116,13 @@ def test_working_day_streaks(spark):
     assert got == [(1, "2025-03-03", "2025-03-04", 2), (1, "2025-03-07", "2025-03-10", 2),
                    (1, "2025-03-12", "2025-03-12", 1), (1, "2025-03-15", "2025-03-17", 2),
                    (1, "2025-03-22", "2025-03-23", 2), (2, "2025-03-01", "2025-03-01", 1)]
+
+
+def test_points_and_intervals_need_few_blocks(spark):
+    day = dt.timedelta(days=1)
+    points = spark.createDataFrame([(1, BASE), (2, BASE + day / 3)], "i int, t timestamp_ntz")
+    assert {(r.i, r["count"]) for r in intervals._point_blocks(points, "t").groupBy("i").count().collect()} == {(1, 8), (2, 18)}
+    spans = [(1, BASE, BASE), (2, BASE, BASE + 30 * day), (3, dt.datetime(1900, 1, 1), dt.datetime(9999, 12, 31))]
+    blocks = intervals._interval_blocks(spark.createDataFrame(spans, "i int, s timestamp_ntz, e timestamp_ntz"), "s", "e")
+    counts = {r.i: r["count"] for r in blocks.groupBy("i").count().collect()}
+    assert counts[1] == 1 and counts[2] <= 28 and counts[3] <= 112

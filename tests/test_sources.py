@@ -81,6 +81,28 @@ def test_blank_header_cell_is_no_required_column(spark):
     assert [tuple(r) for r in I.validate_required_columns(files).collect()] == [("ponto_b.xlsx", None, "VINCULO")]
 
 
+def test_leave_check_of_report_workbooks(spark):
+    header = [" Dre ", "UNIDADE ESCOLAR", "NOME", "MATRICULA", "VINCULO", "MF", "DATA DA FREQUENCIA", "LICENÇA"]
+    sheets = [
+        [header, ["DRE A", "1 - X", "ANA", "001.0", "1", "M", "03/02/2025", "OLD"], ["DRE A", "1 - X", "ANA", "1", "1", "M", "04/02/2025", "OLD"],
+         [None] * 7, ["DRE A", "1 - X", "BIA", "2", "1", "M", "04/02/2025", None]],
+        [["SETOR", "NOME", "MATRICULA", "DATAFREQUENCIA", "LICENÇA"], ["GABINETE", "ANA", "1", "03/02/2025", "OLD"]],
+        [["SETOR", "MATRICULA", "VINCULO", "DIA"], ["GABINETE", "1", "1", "03/02/2025"]],
+        [["MATRICULA", "VINCULO", "FREQ DATA"]]]
+    files = _files(spark, [("relatorio_ausencias_1.xlsx", _workbook(*sheets)), ("notes.xlsx", _workbook(*sheets))])
+    leaves = spark.createDataFrame(
+        [(2, 1, 1, "LATER", dt.datetime(2025, 2, 1), dt.datetime(2025, 2, 5)), (1, 1, 1, "FIRST", dt.datetime(2025, 2, 3), dt.datetime(2025, 2, 3)),
+         (3, 1, 0, "NO CONTRACT", dt.datetime(2025, 2, 1), dt.datetime(2025, 2, 5))],
+        "source_order long, matricula long, vinculo long, tipo string, data_inicial timestamp_ntz, data_final timestamp_ntz")
+    got = {(r.sheet_name, r.unit, r.nome, r.matricula, r.vinculo, r.data_frequencia and r.data_frequencia.day, r.licenca)
+           for r in I.workbook_leave_check(files, leaves).collect()}
+    assert {row for row in got if row[3]} == {
+        ("S1", "1 - X", "ANA", 1, 1, 3, "FIRST"), ("S1", "1 - X", "ANA", 1, 1, 4, "LATER"), ("S1", "1 - X", "BIA", 2, 1, 4, None),
+        ("S2", "GABINETE", "ANA", 1, 0, 3, None), ("S3", "GABINETE", None, 1, 1, None, None)}
+    read = {(r.sheet_no, r.row_no, r.matricula, r.licenca) for r in I.ingest_report_workbooks(files).where("matricula is not null").collect()}
+    assert read == {(1, 2, "001.0", "OLD"), (1, 3, "1", "OLD"), (1, 5, "2", None), (2, 2, "1", "OLD"), (3, 2, "1", None)}
+
+
 def test_audit_from_raw_files(spark):
     row = ["COORDENADORIA A - CUIABA", "ANA", "1", "1", "FALTA INJUSTIFICADA", "03/02/2025", "00:00", "08:00"]
     other = [*row[:5], "04/02/2025", *row[6:]]
@@ -157,6 +179,16 @@ def test_report_sink_round_trip(spark, fmt, small_folder):
     assert len(sheets) == both.select("sheet").distinct().count()
 
 
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_odd_texts_survive_the_sink(spark, fmt):
+    texts = ["", None, "__HIVE_DEFAULT_PARTITION__", "\\", "\\e", "\\n", "\n", "\\\n\\\\n", "a\x00b\\0", "\r\\", "a/b=c %2F", " x ", "2025", "\\N"]
+    schema = "sheet string, kind string, dre string, municipio string, unit string, nome string, matricula long, vinculo long, mf string, data_frequencia timestamp_ntz, saldo_faltante string"
+    rows = spark.createDataFrame([(t, "admin", t, None, t, t, i, 0, "", dt.datetime(2025, 3, 1), t) for i, t in enumerate(texts)], schema)
+    out = os.path.join(tempfile.mkdtemp(prefix="sink-"), "report")
+    write_report(rows, out, fmt)
+    assert_same_rows(spark_rows(read_report(spark, out, fmt, REPORT_COLUMNS)), spark_rows(rows), fmt)
+
+
 def test_audit_run_replaces_output_and_checks_columns(spark, tiny_folder):
     from rollcall import catalog
     raw = {n: spark.read.parquet(os.path.join(tiny_folder, f"{n}.parquet"))
