@@ -65,11 +65,9 @@ def audit_from_files(spark: SparkSession, folder: str, output: str, start, end,
     ``output/unusable_files`` names each file that gave no rows, with its missing
     columns or the error met in reading it. Returns the report read back.
     """
-    files, path = I.read_raw_files(spark, folder), os.path.join(output, UNUSABLE_FOLDER)
-    found = I.unusable_files(files)
-    found.coalesce(1).write.mode("overwrite").parquet(path)
-    unusable = spark.read.schema(found.schema).parquet(path)
-    return audit_run(spark, **I.audit_tables(files, unusable), output=output, start=start, end=end, fmt=fmt)
+    tables, unusable = I.read_raw_files(spark, folder)
+    unusable.coalesce(1).write.mode("overwrite").parquet(os.path.join(output, UNUSABLE_FOLDER))
+    return audit_run(spark, **tables, output=output, start=start, end=end, fmt=fmt)
 
 
 def leave_check_rewrite(spark: SparkSession, path: str, leaves: DataFrame, fmt: str = "parquet") -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from rollcall.plans import ingest as I
 from rollcall.plans import run as R
 from rollcall.schemas import REPORT_COLUMNS
+from rollcall.sources import text_exports as T
 from rollcall.sources.report_sink import read_report, write_report
 from rollcall.sources.tables import MissingColumnsError
 from pyspark.sql import functions as F
@@ -52,6 +53,36 @@ def test_semicolon_exports_null_tokens(spark):
     assert (got[2].tp_lotacao, got[2].dre, got[2].cod_lotacao_seap, got[2].cod_lotacao) == (None, "DRE A", "0101", " 7 ")
 
 
+def test_quoted_fields_are_matched_from_the_left(spark):
+    lines = {'a;"b;c";d': ["a", "b;c", "d"], ";;": ["", "", ""], '"x ""y"";";': ['x "y";', ""], "": [""], 'a"b;c"d;e': ['a"b;c"d', "e"], '"open;x': ['"open;x']}
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    got = {r.line: r.fields for r in rows.select("line", T.split_fields(F.col("line"), F.lit(";")).alias("fields")).collect()}
+    assert got == lines
+    long = spark.createDataFrame([(";" * 200_000,)], "line string")
+    assert long.select(F.size(T.split_fields(F.col("line"), F.lit(";")))).first()[0] == 200_001
+
+
+def test_scanned_lines_equal_those_of_whole_files(spark):
+    body = [f'{i};"A; {i} ""x""";LICENÇA {i % 7};;' for i in range(4000)]
+    text = "\n".join(["Func; Vinc ;Tipo;DataInicial;DataFinal", "", *body, "", "last;1;X;;"])
+    files = {"licencas 1.csv": text.encode(), "licencas+2 é%.csv": text.replace("\n", "\r\n").encode("latin-1"),
+             "licencas 3.csv": b"\xef\xbb\xbf" + text.replace(";", "|").encode(), "licencas 4.csv": b"", "licencas 5.csv": b"Func", "other.csv": b"a,b\n1,2"}
+    folder = tempfile.mkdtemp(prefix="text-")
+    for name, content in files.items():
+        with open(os.path.join(folder, name), "wb") as file:
+            file.write(content)
+    whole = T.text_lines(_files(spark, [(name, bytearray(c)) for name, c in files.items() if name.startswith("licencas")]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        heads, lines = T.scan_lines(spark, folder, "licencas*")
+        assert_same_rows(spark_rows(lines), spark_rows(whole), "scanned lines")
+        assert lines.select(F.spark_partition_id()).distinct().count() > 6
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert {(r.file_name[9], r.delimiter, len(r.header)) for r in heads.collect()} == {("1", ";", 5), ("2", ";", 5), ("3", "|", 5), ("5", ",", 1)}
+
+
 def _workbook(*sheets: list[list[str | None]]) -> bytearray:
     """A small workbook of inline strings, made for the test; a None cell stays blank."""
     import io
