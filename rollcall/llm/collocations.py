@@ -2,12 +2,12 @@
 
 The corpus is split into shards. A phrase that has its least count in the corpus has at
 least that count over the number of shards in one of them, so the phrases that reach the
-lowered count in some shard include all wanted ones. This first pass counts hashed word
-pairs only. The second pass counts the candidates in the whole corpus by their text: every
-word, every pair that was frequent in a shard, and longer phrases that consist of such pairs.
+lowered count in some shard include all wanted ones. Only hashes of pairs of frequent words
+are counted per shard. The last pass counts the candidates in the whole corpus by their
+text: pairs that were frequent in a shard, and longer phrases that consist of such pairs.
 
-Tasks know the frequent pairs from a bit table of fixed size. A pair that shares a bit with
-one of them is counted in vain and changes no result.
+Tasks know the frequent words and pairs from bit tables of fixed size. One that shares a
+bit with a frequent one is counted in vain and changes no result.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ from rollcall.session import new_work_dir
 
 #: Phrases do not reach across these, nor across the end of a text.
 BREAKS = bytes(b".,;:!?\n\x0b\x0c\r")
-#: At most 8, as three bits of a pair's key name its shard.
-SHARDS = 4
+#: At most 8, as three bits of a pair's key name its shard. More shards let more rare pairs pass.
+SHARDS = 2
 _SLOT_BITS = 20
 #: Bytes of text that a task works on at a time.
 _SLICE = 1 << 19
@@ -42,53 +42,97 @@ def _read(part: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
     return words, follows, text
 
 
+def _held(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bit = keys >> np.uint64(58 - _SLOT_BITS) & np.uint64(63)
+    return (table[keys >> np.uint64(64 - _SLOT_BITS)] >> bit & np.uint64(1)).astype(bool)
+
+
+def _table(keys: DataFrame) -> np.ndarray:
+    """A table with a bit set for each ``key``; its size is fixed."""
+    slot = F.shiftrightunsigned("key", 64 - _SLOT_BITS).alias("slot")
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {58 - _SLOT_BITS}) & 63 as int))")
+    found = keys.groupBy(slot).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(1 << _SLOT_BITS, np.uint64)
+    table[found.column("slot").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+    return table
+
+
+def _word_keys(words: Words, lang: np.ndarray) -> np.ndarray:
+    return mix(words.hashes + lang, 1)
+
+
 def _pairs(words: Words, follows: np.ndarray, lang: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where pairs of words of one piece begin, and a hash of each pair and its language."""
     at = np.flatnonzero(follows)
     return at, mix(words.hashes[at] + mix(words.hashes[at + 1], 1) + lang[at])
 
 
-def frequent_pairs(documents: DataFrame, least: int) -> np.ndarray:
-    """A table with a bit set for each word pair that is frequent in one of the shards."""
-    names = ["key", "n"]
+def _lang_hashes(part: pa.RecordBatch, text: np.ndarray) -> np.ndarray:
+    return part.column("lang_hash").to_numpy().view(np.uint64)[text]
+
+
+def word_counts(documents: DataFrame) -> DataFrame:
+    """``lang``, ``phrase`` (a single word) and its places ``n``."""
+    names = ["lang", "phrase", "n"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in slices(batch, "text")):
+            words, _, text = _read(part)
+            numbers, terms = words.numbered()
+            langs = part.column("lang").dictionary_encode()
+            found, n = np.unique(langs.indices.to_numpy().astype(np.int64)[text] * max(1, len(terms)) + numbers, return_counts=True)
+            lang, word = np.divmod(found, max(1, len(terms)))
+            yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang)), terms.take(pa.array(word)), pa.array(n)], names)
+
+    counted = documents.select("text", "lang").mapInArrow(count, "lang string, phrase string, n long")
+    return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+
+
+def frequent_words(words: DataFrame) -> np.ndarray:
+    """The bit table of some words, given with their ``lang``."""
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            found, _, text = _read(part)
+            yield pa.RecordBatch.from_arrays([pa.array(_word_keys(found, _lang_hashes(part, text)).view(np.int64))], ["key"])
+
+    return _table(words.select(F.col("phrase").alias("text"), F.xxhash64("lang").alias("lang_hash")).mapInArrow(keys, "key long"))
+
+
+def frequent_pairs(documents: DataFrame, words_table: np.ndarray, least: int) -> np.ndarray:
+    """The bit table of the pairs of frequent words that are frequent in one of the shards."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, "text", _SLICE)):
             words, follows, text = _read(part)
-            at, pairs = _pairs(words, follows, part.column("lang_hash").to_numpy().view(np.uint64)[text])
+            lang = _lang_hashes(part, text)
+            held = _held(words_table, _word_keys(words, lang))
+            at, pairs = _pairs(words, follows & held & np.append(held[1:], False)[: len(held)], lang)
             shard = part.column("shard").to_numpy().astype(np.uint64)[text[at]]
             found, n = np.unique(pairs >> np.uint64(3) << np.uint64(3) | shard, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
 
     shard = F.pmod(F.xxhash64("text"), F.lit(SHARDS)).alias("shard")
     mined = documents.select("text", F.xxhash64("lang").alias("lang_hash"), shard).mapInArrow(count, "key long, n long")
-    local = mined.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= -(-least // SHARDS))
-    slot = F.shiftrightunsigned("key", 64 - _SLOT_BITS).alias("slot")
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {58 - _SLOT_BITS}) & 63 as int))")
-    found = local.groupBy(slot).agg(F.bit_or(bit).alias("bits")).toArrow()
-    table = np.zeros(1 << _SLOT_BITS, np.uint64)
-    table[found.column("slot").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
-    return table
+    return _table(mined.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= -(-least // SHARDS)))
 
 
-def phrase_counts(documents: DataFrame, table: np.ndarray, longest: int) -> DataFrame:
-    """``lang``, ``phrase`` (joined by spaces), its number of ``words`` and its places ``n``."""
+def phrase_counts(documents: DataFrame, pairs_table: np.ndarray, longest: int) -> DataFrame:
+    """``lang``, ``phrase`` (joined by spaces), its number of ``words``, from 2, and its places ``n``."""
     names = ["lang", "phrase", "words", "n"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, "text", _SLICE)):
             words, follows, text = _read(part)
             numbers, terms = words.numbered()
-            at, pairs = _pairs(words, follows, part.column("lang_hash").to_numpy().view(np.uint64)[text])
-            slot, bit = pairs >> np.uint64(64 - _SLOT_BITS), pairs >> np.uint64(58 - _SLOT_BITS) & np.uint64(63)
+            at, pairs = _pairs(words, follows, _lang_hashes(part, text))
             held = np.zeros(len(follows) + longest, bool)
-            held[at] = (table[slot] >> bit & np.uint64(1)).astype(bool)
+            held[at] = _held(pairs_table, pairs)
             langs = part.column("lang").dictionary_encode()
-            phrase, begins = langs.indices.to_numpy().astype(np.int64)[text], np.arange(len(text))
-            for size in range(1, longest + 1):
-                if size > 1:
-                    going = held[begins + size - 2]
-                    phrase, begins = phrase[going], begins[going]
+            phrase, begins = langs.indices.to_numpy().astype(np.int64)[text] * max(1, len(terms)) + numbers, np.arange(len(text))
+            for size in range(2, longest + 1):
+                going = held[begins + size - 2]
+                phrase, begins = phrase[going], begins[going]
                 # Numbers of phrases stay small, since each step numbers the phrases found anew.
                 _, first, phrase, n = np.unique(phrase * max(1, len(terms)) + numbers[begins + size - 1], return_index=True, return_inverse=True, return_counts=True)
                 parts = [terms.take(pa.array(numbers[begins[first] + i])) for i in range(size)]
@@ -113,12 +157,18 @@ def collocations(spark: SparkSession, documents: DataFrame, least: int = 10, lon
     """
     texts = documents.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
     folder = new_work_dir(spark, "collocations")
-    counted = phrase_counts(texts, frequent_pairs(texts, least), longest)
-    counted.where((F.col("words") == 1) | (F.col("n") >= least)).write.parquet(folder)
-    counted = spark.read.schema("lang string, phrase string, words long, n long").parquet(folder)
-    sizes = counted.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent = counted.where(F.col("n") >= least)
-    found = frequent.where("words > 1").withColumnRenamed("n", "a")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    words = written(word_counts(texts), "words")
+    sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
+    words = words.where(F.col("n") >= least)
+    phrases = phrase_counts(texts, frequent_pairs(texts, frequent_words(words), least), longest)
+    phrases = written(phrases.where(F.col("n") >= least), "phrases")
+    frequent = words.union(phrases.select("lang", "phrase", "n"))
+    found = phrases.withColumnRenamed("n", "a")
 
     ends = F.explode(F.array(F.expr("substring_index(phrase, ' ', words - 1)"), F.expr("substring(phrase, instr(phrase, ' ') + 1)")))
     longer = found.where("words > 2").select("lang", ends.alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("longer"))

@@ -17,11 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.llm.token_ids import encoder
 from rollcall.llm.word_arrays import mix, slices
 
 UNDETERMINED = "und"
 _FEATURE_BITS = 15
 _SCALE = 50.0
+#: Bytes of text that a task works on at a time; each letter takes some hundred bytes meanwhile.
+_SLICE = 1 << 18
 
 
 @cache
@@ -80,8 +83,10 @@ def _document_frequencies(texts: DataFrame) -> tuple[int, np.ndarray]:
     """In how many of all texts each feature occurs; one row per feature and task is summed."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A reused worker may still hold what an earlier job remembered of its words.
+        encoder.cache_clear()
         found, n = np.zeros(1 << _FEATURE_BITS, np.int64), 0
-        for part in (part for batch in batches for part in slices(batch, "text", 1 << 20)):
+        for part in (part for batch in batches for part in slices(batch, "text", _SLICE)):
             features, owners = ngrams(part.column("text").to_pylist())
             n += part.num_rows
             cuts = [np.searchsorted(owner, np.arange(part.num_rows + 1)).tolist() for owner in owners]
@@ -101,7 +106,7 @@ def _document_frequencies(texts: DataFrame) -> tuple[int, np.ndarray]:
 
 def _examples(texts: DataFrame) -> list[tuple[str, np.ndarray, np.ndarray]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in slices(batch, "text", 1 << 20)):
+        for part in (part for batch in batches for part in slices(batch, "text", _SLICE)):
             rows = [np.unique(np.concatenate([np.zeros(0, np.int64), *ngrams([text])[0]]), return_counts=True) for text in part.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column("lang"), *(pa.array([row[i].astype(np.int32) for row in rows], pa.list_(pa.int32())) for i in (0, 1))], ["lang", "features", "counts"])
 
@@ -163,7 +168,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in slices(batch, "text", 1 << 20)):
+        for part in (part for batch in batches for part in slices(batch, "text", _SLICE)):
             chances, known = model.probabilities(part.column("text").to_pylist())
             best = [model.languages[i] if ok else UNDETERMINED for i, ok in zip(chances.argmax(1), known)]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(best), pa.array(np.where(known, chances.max(1), 0.0))], ["doc_id", "lang_pred", "score"])
@@ -175,7 +180,7 @@ def keep_identified(documents: DataFrame, model: LanguageModel, least_score: flo
     """The rows whose text has a letter and a language of at least ``least_score``, with all their columns."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in slices(batch, "text", 1 << 20)):
+        for part in (part for batch in batches for part in slices(batch, "text", _SLICE)):
             chances, known = model.probabilities(part.column("text").to_pylist())
             yield part.filter(pa.array(known & (chances.max(1) >= least_score)))
 
