@@ -10,7 +10,6 @@ nearest decided neighbour.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -32,8 +31,8 @@ _BOILERPLATE = frozenset(
     "social sponsor sponsored subscribe toolbar widget".split())
 #: A name such as ``has-sidebar`` describes a layout and not the element itself.
 _LAYOUT = re.compile(r"(?:^|[^a-z0-9])(?:has|no|with|without)[^a-z0-9]")
-#: An element that holds more than this share of the words outside links is a wrapper, whatever its name.
-_WRAPPER_SHARE = 2 / 3
+#: Themes also give these names to elements around the article.
+_AROUND = frozenset(("sidebar", "widget"))
 _LONG, _MOST_LINKS, _STOP_SHARE = 70, 0.4, 0.15
 
 
@@ -54,6 +53,7 @@ class _Reader(HTMLParser):
         self.open: list[tuple[str, bool, bool, bool, tuple[int, ...]]] = [("", False, False, False, ())]
         self.n_named = 0
         self.wrappers: set[int] = set()
+        self.may_wrap: set[int] = set()
         self.text: list[str] = []
         self.links = 0
 
@@ -75,11 +75,15 @@ class _Reader(HTMLParser):
         named = re.split(r"[^a-z0-9]+", " ".join(name for name in names if not _LAYOUT.search(name)))
         hidden = "hidden" in own or re.search(r"display:\s*none", own.get("style", ""))
         skipped = skipped or tag in _SKIPPED or tag == "header" and not article or bool(hidden)
-        if tag == "main" or own.get("role") == "main":
+        # Themes note much about an article in its class; only a whole name says what it is.
+        marks = _BOILERPLATE.intersection(names if tag == "article" else named)
+        if tag in ("main", "h1") or own.get("role") == "main":
             self.wrappers.update(around)
-        elif tag == "form" or tag not in ("html", "body", "article") and not _BOILERPLATE.isdisjoint(named):
+        elif tag == "form" or tag not in ("html", "body") and marks:
             self.n_named += 1
             around = (*around, self.n_named)
+            if marks <= _AROUND:
+                self.may_wrap.add(self.n_named)
         self.open.append((tag, skipped, article or tag in ("article", "main") or "main" in named, link or tag == "a", around))
 
     def handle_endtag(self, tag: str) -> None:
@@ -127,13 +131,21 @@ def _second_pass(labels: list[bool | None], undecided: bool) -> list[bool]:
     return [min(a, b, key=lambda x: (x[0], not x[1]))[1] for a, b in zip(before, reversed(after))]
 
 
-def _without_boilerplate(blocks: list[Block], wrappers: set[int]) -> list[Block]:
-    """The blocks outside elements named like boilerplate, except those that wrap the article."""
-    held = Counter()
-    for block in blocks:
-        held.update(dict.fromkeys((0, *block.named), len(block.text) - block.link_chars))
-    wrappers = wrappers | {element for element, size in held.items() if size > _WRAPPER_SHARE * held[0]}
-    return [block for block in blocks if wrappers.issuperset(block.named)]
+def _without_boilerplate(reader: _Reader) -> list[Block]:
+    """The blocks outside elements named like boilerplate, except those around the article.
+
+    An element is around the article if it holds the page's main element or top
+    heading. A form, or an element named like a sidebar, also is if nothing outside
+    it reads like an article. Comments, notices and adverts never are for their length.
+    """
+    wrappers = set(reader.wrappers)
+    while True:
+        kept = [block for block in reader.blocks if wrappers.issuperset(block.named)]
+        has_article = any(block.in_article for block in kept)
+        outermost = {next(x for x in block.named if x not in wrappers) for block in reader.blocks if not wrappers.issuperset(block.named)}
+        if any(_first_pass(block, has_article) for block in kept) or not outermost & reader.may_wrap:
+            return kept
+        wrappers |= outermost & reader.may_wrap
 
 
 def main_text(html: str | None) -> str:
@@ -142,7 +154,7 @@ def main_text(html: str | None) -> str:
     reader.feed(html or "")
     reader.close()
     reader.end_block()
-    blocks = _without_boilerplate(reader.blocks, reader.wrappers)
+    blocks = _without_boilerplate(reader)
     has_article = any(block.in_article for block in blocks)
     inside = [block for block in blocks if block.in_article or not has_article]
     labels = _second_pass([_first_pass(block, has_article) for block in inside], has_article)
