@@ -59,8 +59,7 @@ def _measures(documents: DataFrame) -> DataFrame:
     is_twin = lambda x, i: (x["run"] == F.get("placed", i + 1)["run"]) | (x["run"] == F.get("placed", i - 1)["run"])
     twins = F.sort_array(F.transform(F.filter("placed", is_twin), lambda x: x["at"]))
     covered = F.transform("twins", lambda at, i: F.least(F.lit(_RUN), F.coalesce(F.get("twins", i + 1) - at, F.lit(_RUN))))
-    return split.withColumn("twins", twins).select(
-        "doc_id",
+    measures = (
         F.size("words").cast("long").alias("n_words"),
         F.length(F.regexp_replace("text", r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"),
         _count(r"[#*$%&|<>]").alias("n_symbols"),
@@ -73,6 +72,8 @@ def _measures(documents: DataFrame) -> DataFrame:
         F.size(F.filter("lines", lambda line: line.rlike(r"^\s*[-*•]"))).alias("n_bullet_lines"),
         F.size(F.filter("lines", lambda line: line.rlike(r"(…|\.\.\.)\s*$"))).alias("n_cut_lines"),
     )
+    # Spark copies what a filter on a verdict needs into the filter. A generated row is bound once instead.
+    return split.withColumn("twins", twins).select("doc_id", F.inline(F.array(F.struct(*measures))))
 
 
 def score_quality(documents: DataFrame, thresholds: tuple[Threshold, ...] = THRESHOLDS) -> DataFrame:
