@@ -27,9 +27,9 @@ LICENSES = {
     "cc-by-sa": r"(cc by sa|creative commons attribution share ?alike)",
     "cc0": r"(cc0|cc zero|creative commons zero)",
     "cc-by": r"(cc by|creative commons attribution)",
-    "agpl": r"(agpl|gnu affero general public license)",
-    "lgpl": r"(lgpl|gnu (lesser|library) general public license)",
-    "gpl": r"(gpl|gnu gpl|(gnu )?general public license)",
+    "agpl": r"(agpl(v\d)?|gnu affero general public license)",
+    "lgpl": r"(lgpl(v\d)?|gnu (lesser|library) general public license)",
+    "gpl": r"(gpl(v\d)?|gnu gpl(v\d)?|(gnu )?general public license)",
     "gfdl": r"(gfdl|gnu free documentation license)",
     "apache": r"apache( software)? license",
     "mit": r"(mit|expat|x11) license",
@@ -62,10 +62,13 @@ LICENSES = {
     "elastic": r"elastic license",
     "public-domain": r"public domain",
 }
+LICENSES = {label: name.replace("license", "licen[cs]e") for label, name in LICENSES.items()}
+#: Names that are everyday words or too short to mean a license outside a statement of one.
+SHORT_NAMES = {"mit": "mit", "apache": "apache", "bsd-2-clause": "bsd 2", "bsd-3-clause": "bsd 3", "bsd": "bsd", "isc": "isc", "zlib": "zlib", "boost": "bsl 1", "ofl": "ofl", "upl": "upl", "artistic": "artistic", "postgresql": "postgresql", "python": "psf"}
 #: How a license is applied to a work, with the strength of such a statement; a bare name counts least.
 STATEMENTS = (
-    (r"spdx license identifier {}", 1.0),
-    (r"(re)?licensed under (the |a |an )?(terms of )?(the )?{}", 1.0),
+    (r"spdx licen[cs]e identifier {}", 1.0),
+    (r"(re)?licen[cs]ed under (the |a |an )?(terms of )?(the )?{}", 1.0),
     (r"(released|distributed|published|available|provided|covered) (under|by) (the |a |an )?(terms of )?(the )?{}", 0.95),
     (r"under (the )?(terms|conditions) of (the )?{}", 0.9),
     (r"(dedicated to|placed in|in) the {}", 0.7),
@@ -78,16 +81,18 @@ NOTICES = (
     (r"redistribution and use in source and binary forms", "bsd", 0.9),
     (r"this program is free software you can redistribute it", "gpl", 0.9),
     (r"(proprietary and confidential|unauthorized copying)", "proprietary", 0.9),
-    (r"copyright (c |\d{4})", "copyright", 0.4),
+    (r"copyright (c( \d{4})?|\d{4})", "copyright", 0.4),
 )
 #: A text without a license name, notice or base phrase at the start of a word holds no statement.
-_MAY_HOLD = rf"(?i)(?<!{_WORD[:-1]})(?:{'|'.join([*BASE_PHRASES, *(p for p, _, _ in NOTICES), *LICENSES.values()])})".replace(" ?", f"(?:{_GAP})?").replace(" ", _GAP)
+_MAY_HOLD = rf"(?i)(?<!{_WORD[:-1]})(?:{'|'.join([*BASE_PHRASES, *(p for p, _, _ in NOTICES), *LICENSES.values(), 'spdx licen[cs]e identifier', 'licen[cs]ed under'])})".replace(" ?", f"(?:{_GAP})?").replace(" ", _GAP)
 
 
 def signature_rules() -> list[tuple[str, str, float]]:
     """All rules in the order in which they are tried: pattern over words, label and strength."""
     named = [(form.format(name), label, strength) for form, strength in STATEMENTS for label, name in LICENSES.items()]
-    return [*NOTICES, *named]
+    short = [(rf"(spdx licen[cs]e identifier|licen[cs]ed under( the)?) {name}", label, 1.0) for label, name in SHORT_NAMES.items()]
+    of_licenses = len(STATEMENTS[:2]) * len(LICENSES)
+    return [*NOTICES, *named[:of_licenses], *short, *named[of_licenses:]]
 
 
 def _words(text: Column) -> Column:

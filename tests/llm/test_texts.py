@@ -18,8 +18,10 @@ def test_quality_measures(documents, no_documents, texts):
         own = re.findall(r"[^\x20\x09-\x0D]+", text or "")
         runs = Counter(tuple(own[j : j + 5]) for j in range(len(own) - 4))
         covered = {k for j in range(len(own) - 4) if runs[tuple(own[j : j + 5])] > 1 for k in range(j, j + 5)}
-        expected[i] = (len(own), sum(map(len, own)), len(covered), len(own) < 10 or 100 * len(covered) > 20 * len(own))
-    scored = score_quality(documents).select("doc_id", "n_words", "word_chars", "n_repeat_words", "base_failed")
+        lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        marks = sum(c in "#*$%&|<>" for c in text or "")
+        expected[i] = (len(own), sum(map(len, own)), marks, len(lines) - len(set(lines)), len(covered), len(own) < 10 or 100 * len(covered) > 20 * len(own))
+    scored = score_quality(documents).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
     assert {row[0]: tuple(row)[1:] for row in scored.collect()} == expected
     assert score_quality(no_documents).count() == 0
 
@@ -31,6 +33,20 @@ def test_quality_verdict(spark):
     assert kept == {1}
 
 
+def test_kept_texts_can_be_counted(spark, small_folder):
+    scored = score_quality(spark.read.parquet(f"{small_folder}/documents.parquet"))
+    kept = sum(row.kept for row in scored.select("doc_id", "kept").collect())
+    assert scored.where("kept").select("doc_id").count() == kept > 0
+
+
+def test_common_short_statements(spark):
+    rows = {"SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: Apache-2.0": "apache", "GPLv3": "gpl", "Copyright (c) 2020 Foo": "copyright",
+            "Licensed under MIT": "mit", "LGPLv2.1": "lgpl", "The MIT Licence": "mit", "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause",
+            "Apache is a helicopter, MIT is a school": "", "copyright 1999": "copyright", "SPDX-License-Identifier: GPL-2.0-only": "gpl"}
+    found = scan_licenses(spark.createDataFrame([*enumerate(rows)], "doc_id long, text string")).collect()
+    assert {list(rows)[row.doc_id]: row.labels for row in found} == rows
+
+
 def test_license_statements(spark):
     rows = {
         1: "Licensed under CC BY-NC 4.0. All rights  reserved", 2: "GNU General\nPublic License, version 3", 3: None, 4: "",
@@ -67,6 +83,20 @@ def test_languages(spark, no_documents):
     assert identify(no_documents, train(no_documents)).count() == 0
 
 
+def test_comments_and_notices_are_no_article():
+    long = "This is the text of the article, and it says what there is to say about all of it in one go."
+    other = "I have read all of this, and it is not what I would have said of the matter if you had asked me."
+    article, comments = f"<p>{long}</p>", f"<p>{other}</p>" * 4
+    pages = [
+        f"<article>{article}</article><div class='comments'>{comments}</div>", f"<main>{article}<section class='comments'>{comments}</section></main>",
+        f"<div>{article}</div><div class='cookie-notice'>{comments}</div>", f"<div class='cookie-notice'>{comments}</div><div>{article}</div>",
+        f"<article>{article}<article class='comment'>{comments}</article></article>", f"<article class='post comments-open'>{article}</article>",
+        f"<div>{article}</div><div class=comments><article>{comments}</article></div>", f"<form action=/><div>{article}</div><div class=sidebar>{comments}</div></form>",
+        f"<div class='page sidebar-left'><div>{article}</div><div class=comments>{comments}</div></div>", f"<div>{article}</div><div class=sidebar>{comments}</div>"]
+    assert [main_text(page) for page in pages] == [long] * len(pages)
+    assert main_text(f"<div class='cookies-on'><h1>Head</h1>{article}</div>") == f"Head\n{long}"
+
+
 def test_page_text(spark):
     long = "This is the text of the article, and it says what there is to say about all of it in one go."
     page = (f"<html><head><title>T</title><script>var a='<p>';</script></head><body><nav><a href=/>Home</a></nav><div class='ad'>{long}</div>"
