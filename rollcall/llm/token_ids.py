@@ -29,7 +29,7 @@ _PARTS = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 #: The vocabulary writes bytes without a visible Latin-1 character as characters from 256 on.
 _HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _WRITTEN = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
-_WRITTEN_BREAK = chr(_WRITTEN[ord("\n")])
+_WRITTEN_SPACE = chr(_WRITTEN[ord(" ")])
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -54,18 +54,23 @@ class TextEncoder:
         return [array(self.kind, x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_parts(self, parts: list[str]) -> list[bytes]:
-        written = "\n".join(parts).encode().decode("latin-1").translate(_WRITTEN).split(_WRITTEN_BREAK)
-        return [array(self.kind, [token.id for token in self.model.tokenize(part)]).tobytes() for part in written if part]
+        """The ids of parts without control characters; a space stands only at the start of one."""
+        model, kind = self.model, self.kind
+        written = [part.replace(" ", _WRITTEN_SPACE) if part.isascii() else part.encode().decode("latin-1").translate(_WRITTEN) for part in parts]
+        return [array(kind, [token.id for token in model.tokenize(part)]).tobytes() for part in written]
 
     def _learn(self, words: set[str]) -> None:
-        """Remember the ids of each word with a space before it."""
+        """Remember the ids of each word with a space before it. A word's first part is such a word too."""
         other = [word for word in words if not _COMMON.fullmatch(word)]
         self.known.update(zip(other, self._encode([f" {word}" for word in other])))
-        common = list(words.difference(other))
-        cut = [(f" {word}",) if word.isalpha() else _PARTS.findall(f" {word}") for word in common]
-        new = list(set().union(*cut).difference(self.parts))
-        self.parts.update(zip(new, self._encode_parts(new)))
-        self.known.update(zip(common, (b"".join(map(self.parts.__getitem__, own)) for own in cut)))
+        common = words.difference(other)
+        cut = {word: _PARTS.findall(f" {word}") for word in common if not word.isalpha()}
+        heads = list(common.difference(cut).union(own[0][1:] for own in cut.values()).difference(self.known))
+        self.known.update(zip(heads, self._encode_parts([f" {word}" for word in heads])))
+        tails = list({part for own in cut.values() for part in own[1:]}.difference(self.parts))
+        self.parts.update(zip(tails, self._encode_parts(tails)))
+        for word, (head, *rest) in cut.items():
+            self.known[word] = self.known[head[1:]] + b"".join(map(self.parts.__getitem__, rest))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes of ``dtype``; a null text has none."""
