@@ -15,6 +15,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollcall.llm.file_tasks import reading_tasks
 from rollcall.session import shared_dir
 
 
@@ -38,7 +39,8 @@ def count_tokens(spark: SparkSession, files: DataFrame, end_id: int, width: int
             ends = np.flatnonzero(ids == end_id) + first
             yield pa.RecordBatch.from_pydict({"path": [path], "n_ids": [n_ids], "first": [first], "ends": pa.array([ends.tolist()], pa.list_(pa.int64()))})
 
-    found = blocks.repartition("path", "first").mapInArrow(search, "path string, n_ids long, first long, ends array<long>").checkpoint()
+    n_blocks, n_ids = sized.agg(F.coalesce(F.sum(F.ceil(F.col("n_ids") / block_ids)), F.lit(0)), F.coalesce(F.sum("n_ids"), F.lit(0))).first()
+    found = blocks.repartition(reading_tasks(spark, n_blocks, n_ids), "path", "first").mapInArrow(search, "path string, n_ids long, first long, ends array<long>").checkpoint()
     before = Window.partitionBy("path").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     scan = found.select("path", "first", F.size("ends").alias("n"), F.element_at("ends", F.when(F.size("ends") > 0, -1)).alias("last"))
     scan = scan.select("path", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ordinal"), (F.coalesce(F.max("last").over(before), F.lit(-1)) + 1).alias("open"))

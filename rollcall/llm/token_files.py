@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollcall.llm.file_tasks import reading_tasks
 from rollcall.llm.token_ids import encoder, tokenizer_file
 from rollcall.llm.word_arrays import slices
 from rollcall.session import new_work_dir
@@ -26,6 +27,8 @@ from rollcall.session import new_work_dir
 _BLOCK = 64
 #: A file is closed once it holds so many ids, which bounds a task's memory.
 _IDS_PER_FILE = 8_000_000
+#: Ids are read in runs of about this many.
+_IDS_PER_RUN = 1_000_000
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
@@ -79,6 +82,18 @@ class TokenFile:
         return int(self.run(position, position + 1)[0])
 
 
+def _checksums(ids: TokenFile, stops: np.ndarray) -> list[int]:
+    """The CRC-32 of each document's ids, which end at ``stops``; whole runs of documents are decoded at once."""
+    out, first, start = [], 0, 0
+    while first < len(stops):
+        last = max(first, int(np.searchsorted(stops, start + _IDS_PER_RUN, "right")) - 1)
+        run = memoryview(ids.run(start, int(stops[last])).astype("<u4", copy=False)).cast("B")
+        places = [0, *(4 * (stops[first : last + 1] - start)).tolist()]
+        out += [zlib.crc32(run[a:b]) for a, b in zip(places, places[1:])]
+        first, start = last + 1, int(stops[last])
+    return out
+
+
 def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFrame:
     """Write whole texts, each closed by ``end_id``, as token files in ascending ``doc_id`` order.
 
@@ -133,11 +148,11 @@ def read_token_files(files: DataFrame) -> DataFrame:
             with store.open_input_stream(name) as source:
                 ids = TokenFile(source.read())
             stops = np.cumsum(lengths)
-            crc = [zlib.crc32(ids.run(stop - n, stop).astype("<u4").tobytes()) for stop, n in zip(stops.tolist(), lengths)]
-            columns = [pa.array(docs, pa.int64()), pa.array(stops - lengths + base), pa.array(lengths, pa.int64()), pa.array(crc, pa.int64())]
+            columns = [pa.array(docs, pa.int64()), pa.array(stops - lengths + base), pa.array(lengths, pa.int64()), pa.array(_checksums(ids, stops), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    spread = files.select("path", "doc_ids", "lengths").join(bases, "path").repartition("path")
+    n_files, n_ids = files.agg(F.count("*"), F.coalesce(F.sum("n_ids"), F.lit(0))).first()
+    spread = files.select("path", "doc_ids", "lengths").join(bases, "path").repartition(reading_tasks(files.sparkSession, n_files, n_ids), "path")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

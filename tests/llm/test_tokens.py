@@ -10,6 +10,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from corpus_pipeline import pack_sequences
+from rollcall.llm import token_files
+from rollcall.llm.file_tasks import reading_tasks
 from rollcall.llm.packing import pack, packing_plan, sequence_tokens, token_pieces
 from rollcall.llm.token_counts import count_tokens
 from rollcall.llm.token_files import TokenFile, encode_ids, read_token_files, write_token_files
@@ -100,3 +102,16 @@ def test_counts_are_stitched_over_blocks(spark):
         expected |= {(f"{folder}/{name}", k, a, b - a, ids[b - 1] == 0) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))}
     got = count_tokens(spark, spark.createDataFrame(rows, "path string, n_bytes long"), 0, block_ids=7)
     assert {tuple(row) for row in got.collect()} == expected
+
+
+def test_file_reads_are_spread(spark):
+    assert [reading_tasks(spark, n_parts, 10**6) for n_parts in (0, 1, 3)] == [1, 1, 3]
+    assert reading_tasks(spark, 10**6, 10**13) > reading_tasks(spark, 10**6, 10**12) > 1000
+
+
+def test_runs_of_documents_keep_their_checksums(monkeypatch):
+    monkeypatch.setattr(token_files, "_IDS_PER_RUN", 10)
+    lengths = [3, 1, 25, 0, 9, 1, 1, 10]
+    ids, stops = np.arange(sum(lengths), dtype=np.uint32) * 999, np.cumsum(lengths)
+    got = token_files._checksums(TokenFile(encode_ids(ids)), stops)
+    assert got == [zlib.crc32(ids[stop - n : stop].tobytes()) for stop, n in zip(stops, lengths)]
