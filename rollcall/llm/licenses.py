@@ -1,10 +1,9 @@
 """Find license statements in texts with ordered signature rules.
 
 Texts are first reduced to words in lower case. A keyword test lets the few texts
-that may hold a statement through to the signatures. These form one ordered
-alternation, so that at each place the first rule that fits wins and takes its
-whole interval with it; whatever lies inside is not reported again. Rules end with
-the name: a version after it is left for the next name, as in "3 clause bsd".
+that may hold a statement through to the signatures. These are tried at every word,
+in order of priority, and the first that fits gives the interval that begins there.
+An interval that lies inside another is dropped; one that only overlaps it stays.
 """
 
 from __future__ import annotations
@@ -100,6 +99,21 @@ def _words(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
+def _statements(text: Column, rule: str) -> Column:
+    """The different statements in a text that begins with a space, without those that lie inside another."""
+    places = rf"(?<= )(?=({rule}) )"
+    hits, gaps = F.regexp_extract_all(text, F.lit(places), F.lit(1)), F.split(text, places, -1)
+
+    def add(found: Column, hit: Column) -> Column:
+        # How far the statements before reach beyond the place where this one begins.
+        reach, own = found["reach"] - F.length(hit["gap"]), F.length(hit["words"])
+        kept = F.when(F.array_contains(found["kept"], hit["words"]), found["kept"]).otherwise(F.array_append(found["kept"], hit["words"]))
+        return F.when((own > reach) & (own > 0), F.struct(own.alias("reach"), kept.alias("kept"))).otherwise(F.struct(reach.alias("reach"), found["kept"].alias("kept")))
+
+    none = F.struct(F.lit(0).alias("reach"), F.array().cast("array<string>").alias("kept"))
+    return F.aggregate(F.zip_with(hits, gaps, lambda words, gap: F.struct(words.alias("words"), gap.alias("gap"))), none, add)["kept"]
+
+
 def scan_licenses(documents: DataFrame) -> DataFrame:
     """Return ``doc_id``, ``n_words``, the base phrases' count and places, both label lists and ``score``.
 
@@ -110,13 +124,13 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     ``doc_id`` and ``text`` are ignored.
     """
     rules = signature_rules()
-    any_rule = rf"(?<![^ ])(?:{'|'.join(f'(?:{p})' for p, _, _ in rules)})(?= )"
+    any_rule = "|".join(f"(?:{p})(?= )" for p, _, _ in rules)
     any_base = rf"(?<![^ ])(?:{'|'.join(BASE_PHRASES)}) "
     text = F.coalesce("text", F.lit(""))
     lower = F.translate(F.regexp_replace(text, _GAP, " "), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     plain = F.when(text.rlike(_MAY_HOLD), F.concat(F.btrim(lower), F.lit(" ")))
     found = documents.select("doc_id", F.regexp_count(text, F.lit(_WORD)).cast("long").alias("n_words"), plain.alias("plain"))
-    found = found.select("*", F.regexp_extract_all("plain", F.lit(any_base), F.lit(0)).alias("base"), F.array_distinct(F.regexp_extract_all("plain", F.lit(any_rule), F.lit(0))).alias("statements"))
+    found = found.select("*", F.regexp_extract_all("plain", F.lit(any_base), F.lit(0)).alias("base"), _statements(F.concat(F.lit(" "), "plain"), any_rule).alias("statements"))
     table = F.array(*(F.struct(F.lit(f"^(?:{p})$").alias("pattern"), F.lit(label).alias("label"), F.lit(strength).alias("strength")) for p, label, strength in rules))
     matched = F.transform("statements", lambda hit: F.get(F.filter(table, lambda rule: F.rlike(hit, rule["pattern"])), F.lit(0)))
     found = found.withColumn("matched", F.when(F.size("statements") > 0, matched))

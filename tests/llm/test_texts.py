@@ -69,6 +69,12 @@ def test_neighbouring_licenses_are_all_found(spark):
     assert got == {1: "bsd-3-clause,mit", 2: "cc0", 3: "apache,bsd-2-clause,gpl", 4: "gpl,lgpl"}
 
 
+def test_overlapping_statements_are_kept_and_contained_ones_dropped(spark):
+    rows = [(1, "the new BSD-style license"), (2, "x GNU Lesser General Public License, GPL"), (3, "MIT license " * 2000), (4, "Creative Commons Attribution-NonCommercial")]
+    got = {row.doc_id: row.labels for row in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: "bsd,bsd-3-clause", 2: "gpl,lgpl", 3: "mit", 4: "cc-by-nc"}
+
+
 def test_languages(spark, no_documents):
     pick = random.Random(4)
     parts = {"xa": "ka lo mi ta ro".split(), "xb": "schu gen bei ung ler".split(), "xc": "éau ouè tion que ré".split()}
