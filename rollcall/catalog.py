@@ -7,6 +7,8 @@ result as a lazy DataFrame.  The audit period comes from the session
 settings ``rollcall.period.start`` and ``rollcall.period.end`` (ISO dates),
 and defaults to March 2025; ``rollcall.top_k`` sets the ranking depth, and
 ``rollcall.backlog.last_day`` the day up to which the posting backlog is counted.
+``rollcall.habitual.days`` and ``rollcall.habitual.span`` say how many absence days
+within how many calendar days make an absence habitual.
 Jobs that write output do so in a fresh folder under the session's shared
 folder (``spark.checkpoint.dir``) and return the rows read back.
 """
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.plans import audit as A
 from rollcall.plans import clean as C
+from rollcall.plans import follow_up as U
 from rollcall.plans import ingest as I
 from rollcall.plans import leaves as L
 from rollcall.plans import postings as O
@@ -33,6 +36,8 @@ DEFAULT_START = "2025-03-01"
 DEFAULT_END = "2025-03-31"
 DEFAULT_TOP_K = 10
 DEFAULT_LAST_DAY = "2025-04-30"
+DEFAULT_HABITUAL_DAYS = 20
+DEFAULT_HABITUAL_SPAN = 180
 
 
 def period(spark: SparkSession) -> tuple[str, str]:
@@ -414,6 +419,32 @@ def workbook_leave_check(spark: SparkSession, folder: str) -> DataFrame:
     return I.workbook_leave_check(x.export_files, C.clean_leaves(x.leaves))
 
 
+# --- follow-up -------------------------------------------------------------------
+
+def leaves_with_work(spark: SparkSession, folder: str) -> DataFrame:
+    """Leaves during which the time clock shows hours worked: registered wrongly, or ended early."""
+    x = Exports(spark, folder)
+    return L.leaves_with_work(C.clean_leaves(x.leaves), _clean_timeclock(x))
+
+
+def habitual_absence(spark: SparkSession, folder: str) -> DataFrame:
+    """Jobs with many unjustified absence days within a rolling span, for disciplinary follow-up."""
+    x = Exports(spark, folder)
+    return U.habitual_absence(_clean_timeclock(x), C.clean_leaves(x.leaves),
+                              int(spark.conf.get("rollcall.habitual.days", str(DEFAULT_HABITUAL_DAYS))),
+                              int(spark.conf.get("rollcall.habitual.span", str(DEFAULT_HABITUAL_SPAN))))
+
+
+def recovered_job_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The job behind each time-clock line whose employee or contract number is unreadable."""
+    return U.recovered_job_ids(_clean_timeclock(Exports(spark, folder)))
+
+
+def posted_amount_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Absences posted with another number of minutes than the time clock shows missing."""
+    return O.posted_amount_differences(Exports(spark, folder).postings, unjustified_in_period(spark, folder))
+
+
 # --- jobs that write -------------------------------------------------------------
 
 def write_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -445,3 +476,15 @@ def audit_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """The whole audit from a folder of raw workbooks and delimited files to the written, leave-annotated report."""
     start, end = period(spark)
     return R.audit_from_files(spark, folder, new_work_dir(spark, "audit-from-files"), start, end)
+
+
+def postings_to_import(spark: SparkSession, folder: str) -> DataFrame:
+    """The absences still to be posted, written as a postings export for import."""
+    return R.postings_to_import(spark, absences_to_post(spark, folder), new_work_dir(spark, "postings-to-import"))
+
+
+def report_follow_up(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of each absence in the report workbooks sent out: posted, on leave or still open."""
+    x = Exports(spark, folder)
+    return R.report_follow_up(spark, x.export_files, _clean_timeclock(x), _posted(x), C.clean_leaves(x.leaves),
+                              new_work_dir(spark, "report-follow-up"))

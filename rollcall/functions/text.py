@@ -69,6 +69,13 @@ def read_decimal(c: Column | str) -> Column:
     return F.when(c.rlike(_DOT_DECIMAL), c.try_cast("double"))
 
 
+def clock_minutes(c: Column | str) -> Column:
+    """Minutes of an ``H:MM`` or ``HH:MM`` text, so ``07:30`` is 450; any other text gives null."""
+    c = _col(c)
+    part = lambda at: F.substring_index(c, ":", at).try_cast("int")
+    return F.when(c.rlike(r"\A[0-9]{1,2}:[0-5][0-9]\z"), part(1) * 60 + part(-1))
+
+
 def posted_quantity(code: Column | str, amount: Column | str) -> Column:
     """Posted amount in days (code 8) or hours (code 34, posted in minutes)."""
     code, value = _col(code), read_decimal(amount)

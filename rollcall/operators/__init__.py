@@ -2,6 +2,7 @@
 
 from rollcall.operators.first import keep_first
 from rollcall.operators.intervals import (
+    covered_points,
     covering_values,
     first_cover,
     merge_spans,
@@ -10,6 +11,6 @@ from rollcall.operators.intervals import (
 from rollcall.operators.runs import working_day_streaks
 
 __all__ = [
-    "covering_values", "first_cover", "keep_first", "merge_spans", "overlapping_pairs",
+    "covered_points", "covering_values", "first_cover", "keep_first", "merge_spans", "overlapping_pairs",
     "working_day_streaks",
 ]

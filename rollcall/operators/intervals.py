@@ -157,6 +157,22 @@ def covering_values(points: DataFrame, intervals: DataFrame, keys: Sequence[str]
     return pairs.groupBy(*keys, at).agg(F.sort_array(F.collect_list("_value")).alias(out))
 
 
+def covered_points(intervals: DataFrame, points: DataFrame, keys: Sequence[str], at: str,
+                   start: str, end: str, order: str) -> DataFrame:
+    """The distinct points that each interval of the same keys covers.
+
+    Returns ``order``, which identifies the interval, and ``at``. Points meet an
+    interval in one of its blocks only, so exactly the covered ones are formed;
+    points whose keys have no interval are dropped before they are given blocks.
+    """
+    keys = list(keys)
+    valid = _valid_intervals(intervals, start, end).select(*keys, F.col(start).alias("_lo"), F.col(end).alias("_hi"), order)
+    blocks = _interval_blocks(valid, "_lo", "_hi")
+    distinct_points = (points.select(*keys, at).where(F.col(at).isNotNull()).distinct()
+                       .join(valid.select(*keys).distinct(), keys, "left_semi"))
+    return _point_blocks(distinct_points, at).join(blocks, [*keys, "_level", "_block"]).select(order, at)
+
+
 def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], start: str, end: str,
                       order: str, value: str) -> DataFrame:
     """Every pair of intervals of the same keys whose closed ranges share an instant.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions import parse_day_first, posted_quantity, to_id
+from rollcall.functions import parse_day_first, posted_quantity, read_decimal, to_id
 from rollcall.functions.text import POSTED_CODES
 from rollcall.operators import keep_first
 
@@ -41,13 +41,17 @@ def clean_leaves(leaves: DataFrame) -> DataFrame:
 
 
 def unjustified_postings(postings: DataFrame, codes=POSTED_CODES) -> DataFrame:
-    """Every posting whose code is exactly one of ``codes``, with its job, day and amount typed."""
+    """Every posting whose code is exactly one of ``codes``, with its job, day and amount typed.
+
+    ``amount`` is the number as posted, in days or minutes, and ``qtd`` the same in days or hours.
+    """
     return postings.where(F.col("frequencia").isin(list(codes))).select(
         to_id("numfunc").alias("matricula"),
         to_id("numvinc").alias("vinculo"),
         parse_day_first("dtini").alias("data_frequencia"),
         "frequencia",
         posted_quantity("frequencia", "quantidade").alias("qtd"),
+        read_decimal("quantidade").alias("amount"),
         F.col("source_order").cast("bigint").alias("source_order"),
     )
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions import parse_day_first, to_id
-from rollcall.operators import covering_values, first_cover, merge_spans, overlapping_pairs
+from rollcall.functions import clock_minutes, parse_day_first, to_id
+from rollcall.operators import covered_points, covering_values, first_cover, merge_spans, overlapping_pairs
 from rollcall.plans.audit import period_bound
 from rollcall.schemas import JOB_KEYS, REPORT_COLUMNS, REPORT_KEY
 
@@ -74,6 +74,21 @@ def multi_type_leave_cover(report: DataFrame, leaves: DataFrame) -> DataFrame:
     return report.join(several, [*JOB_KEYS, "data_frequencia"], "inner").select(*REPORT_KEY, "leave_types")
 
 
+def leaves_with_work(leaves: DataFrame, timeclock: DataFrame) -> DataFrame:
+    """Leaves on whose days the time clock shows hours worked, with the number of such dates and the first and last.
+
+    Jobs with an unreadable id, which read as 0, are left out. Overlapping leaves
+    each count the dates they cover.
+    """
+    readable = (F.col("matricula") != 0) & (F.col("vinculo") != 0)
+    worked = timeclock.where(readable & (clock_minutes("hora_executada") > 0))
+    covered = covered_points(leaves.where(readable), worked, JOB_KEYS, "data_frequencia", "data_inicial", "data_final", "source_order")
+    dates = covered.select("source_order", F.col("data_frequencia").cast("date").alias("_date")).distinct()
+    found = dates.groupBy("source_order").agg(F.count(F.lit(1)).alias("worked_days"), F.min("_date").alias("first_worked"),
+                                              F.max("_date").alias("last_worked"))
+    return leaves.join(found, "source_order").select(*leaves.columns, "worked_days", "first_worked", "last_worked")
+
+
 def overlapping_leaves(leaves: DataFrame) -> DataFrame:
     """Pairs of valid leaves of one job whose closed intervals share an instant."""
     pairs = overlapping_pairs(leaves, JOB_KEYS, "data_inicial", "data_final", "source_order", "tipo")

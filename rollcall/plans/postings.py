@@ -1,11 +1,13 @@
-"""How absences reach the personnel system: when they are posted, and which postings miss their absence."""
+"""How absences reach the personnel system: when they are posted, which postings are wrong, and what is still to be posted."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.functions import parse_day_first
+from rollcall.functions import clock_minutes, parse_day_first
+from rollcall.functions.text import CODE_DAY, CODE_MINUTES
+from rollcall.operators import keep_first
 from rollcall.plans.audit import UNJUSTIFIED, period_bound
 from rollcall.plans.clean import unjustified_postings
 from rollcall.schemas import ABSENCE_KEYS, REPORT_COLUMNS
@@ -64,3 +66,40 @@ def misposted_absences(report: DataFrame, posted: DataFrame, timeclock: DataFram
     stray = posted.where((F.col("matricula") != 0) & F.col("data_frequencia").isNotNull()).join(marked, ABSENCE_KEYS, "left_anti")
     stray = stray.select("matricula", day, F.col("vinculo").alias("posted_vinculo"), F.col("data_frequencia").alias("posted_day"), "frequencia")
     return report.select("*", day).join(stray, ["matricula", "_day"]).select(*REPORT_COLUMNS, "posted_vinculo", "posted_day", "frequencia")
+
+
+def posted_amount_differences(postings: DataFrame, unjustified: DataFrame) -> DataFrame:
+    """Absences posted in minutes where no time-clock line of that job and day misses the same number of minutes.
+
+    ``clock_minutes`` lists the different amounts on the lines, which are at most the
+    6000 times of the form HH:MM. Postings without a readable amount, days without
+    one in the time clock, and unreadable ids are left out.
+    """
+    readable = (F.col("matricula") != 0) & (F.col("vinculo") != 0)
+    missing = unjustified.where(readable).select(*ABSENCE_KEYS, clock_minutes("saldo_faltante").alias("minutes")) \
+        .where(F.col("minutes").isNotNull())
+    clock = missing.groupBy(*ABSENCE_KEYS).agg(F.array_sort(F.collect_set("minutes")).alias("clock_minutes"))
+    # The first posting of a job and day counts, so it is chosen before its code is looked at.
+    first = keep_first(unjustified_postings(postings), ABSENCE_KEYS, ["source_order"], ["frequencia", "amount"])
+    in_minutes = first.where(readable & (F.col("frequencia") == CODE_MINUTES) & F.col("amount").isNotNull())
+    differs = ~F.array_contains(F.col("clock_minutes").cast("array<double>"), F.col("amount"))
+    return in_minutes.join(clock, ABSENCE_KEYS).where(differs).select(
+        "source_order", *ABSENCE_KEYS, F.col("amount").alias("posted_minutes"), "clock_minutes")
+
+
+def postings_to_import(to_post: DataFrame) -> DataFrame:
+    """One posting, in the columns of the postings export, for each job and day still to be posted.
+
+    An absence is posted in minutes, the most that any of its lines misses, if all
+    its lines are marked as proportional, and as one day otherwise. Rows with an
+    unreadable id cannot be posted and are left out.
+    """
+    readable = (F.col("matricula") != 0) & (F.col("vinculo") != 0)
+    absences = to_post.where(readable).groupBy(*ABSENCE_KEYS).agg(
+        F.bool_and(F.col("mf").contains("PROPORCIONAL")).alias("partial"), F.max(clock_minutes("saldo_faltante")).alias("minutes"))
+    midnight = F.date_format("data_frequencia", "HH:mm:ss") == "00:00:00"
+    day = F.when(midnight, F.date_format("data_frequencia", "dd/MM/yyyy")).otherwise(F.date_format("data_frequencia", "dd/MM/yyyy HH:mm:ss"))
+    return absences.select(
+        F.col("matricula").alias("numfunc"), F.col("vinculo").alias("numvinc"), day.alias("dtini"),
+        F.when(F.col("partial"), CODE_MINUTES).otherwise(CODE_DAY).alias("frequencia"),
+        F.when(F.col("partial"), F.col("minutes")).otherwise(1).cast("bigint").alias("quantidade"))

@@ -538,3 +538,65 @@ n AS (SELECT *, CASE WHEN strpos(setor, '-') > 0 THEN substr(setor, strpos(setor
 SELECT setor, reason, rejects, source_order, tp_lotacao, lotacao, dre, municipio, cod_lotacao_seap, cod_lotacao
 FROM n LEFT JOIN org_units ON {_name('name')} = {_name('lotacao')}
 """
+
+
+def _minutes(c: str) -> str:
+    """Minutes of an H:MM text."""
+    return (f"(CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}:[0-5][0-9]') "
+            f"THEN CAST(split_part({c}, ':', 1) AS INT) * 60 + CAST(split_part({c}, ':', 2) AS INT) END)")
+
+
+LEAVES_WITH_WORK_SQL = f"""
+SELECT l.*, count(DISTINCT CAST(t.data_frequencia AS DATE)) AS worked_days,
+       CAST(min(t.data_frequencia) AS DATE) AS first_worked, CAST(max(t.data_frequencia) AS DATE) AS last_worked
+FROM ({CLEAN_LEAVES_SQL}) l JOIN {_TC} t
+  ON l.matricula = t.matricula AND l.vinculo = t.vinculo AND l.matricula <> 0 AND l.vinculo <> 0
+ AND t.data_frequencia BETWEEN l.data_inicial AND l.data_final AND {_minutes('t.hora_executada')} > 0
+GROUP BY ALL
+"""
+
+# At least 20 absence days within 180 calendar days.
+HABITUAL_ABSENCE_SQL = f"""
+WITH l AS ({CLEAN_LEAVES_SQL}),
+d AS (SELECT DISTINCT matricula, vinculo, CAST(data_frequencia AS DATE) AS day FROM {_TC} t
+      WHERE contains(mf, 'INJUSTIFICADA') AND data_frequencia IS NOT NULL AND matricula <> 0 AND vinculo <> 0
+        AND NOT EXISTS (SELECT 1 FROM l WHERE l.matricula = t.matricula AND l.vinculo = t.vinculo
+                          AND t.data_frequencia BETWEEN l.data_inicial AND l.data_final)),
+c AS (SELECT a.matricula, a.vinculo, a.day, count(*) AS n FROM d a JOIN d b
+        ON a.matricula = b.matricula AND a.vinculo = b.vinculo AND b.day BETWEEN a.day - 179 AND a.day
+      GROUP BY ALL)
+SELECT matricula, vinculo, min(day) AS reached_on, max(n) AS most, arg_min(day, (-n, day)) AS most_on
+FROM c WHERE n >= 20 GROUP BY ALL
+"""
+
+RECOVERED_JOB_IDS_SQL = f"""
+WITH t AS (SELECT source_order, setor, matricula, vinculo, nullif({_name('nome')}, '') AS name FROM {_TC}),
+j AS (SELECT DISTINCT setor, name, matricula, vinculo FROM t WHERE matricula <> 0 AND vinculo <> 0)
+SELECT t.source_order, count(j.matricula) AS candidates,
+       CASE WHEN count(j.matricula) = 1 THEN min(j.matricula) END AS matricula,
+       CASE WHEN count(j.matricula) = 1 THEN min(j.vinculo) END AS vinculo
+FROM t LEFT JOIN j ON t.setor = j.setor AND t.name = j.name
+                  AND t.matricula IN (0, j.matricula) AND t.vinculo IN (0, j.vinculo)
+WHERE t.matricula = 0 OR t.vinculo = 0
+GROUP BY t.source_order
+"""
+
+POSTED_AMOUNT_DIFFERENCES_SQL = f"""
+WITH p AS (SELECT a.source_order, matricula, vinculo, data_frequencia, TRY_CAST(trim(quantidade) AS DOUBLE) AS posted_minutes
+           FROM ({POSTED_ABSENCES_SQL}) a JOIN postings USING (source_order)
+           WHERE a.frequencia = '34 - FALTA INJUSTIFICADA PROPORCIONAL' AND a.qtd IS NOT NULL
+             AND matricula <> 0 AND vinculo <> 0),
+c AS (SELECT matricula, vinculo, data_frequencia, list_sort(list(DISTINCT {_minutes('saldo_faltante')})) AS clock_minutes
+      FROM ({UNJUSTIFIED_IN_PERIOD_SQL}) WHERE {_minutes('saldo_faltante')} IS NOT NULL GROUP BY ALL)
+SELECT * FROM p JOIN c USING (matricula, vinculo, data_frequencia) WHERE NOT list_contains(clock_minutes, posted_minutes)
+"""
+
+POSTINGS_TO_IMPORT_SQL = f"""
+WITH g AS (SELECT matricula, vinculo, data_frequencia AS day, bool_and(contains(mf, 'PROPORCIONAL')) AS part,
+                  max({_minutes('saldo_faltante')}) AS minutes
+           FROM ({ABSENCES_TO_POST_SQL}) WHERE matricula <> 0 AND vinculo <> 0 GROUP BY ALL)
+SELECT matricula AS numfunc, vinculo AS numvinc, replace(strftime(day, '%d/%m/%Y %H:%M:%S'), ' 00:00:00', '') AS dtini,
+       CASE WHEN part THEN '34 - FALTA INJUSTIFICADA PROPORCIONAL' ELSE '8 - FALTA INJUSTIFICADA' END AS frequencia,
+       CASE WHEN part THEN minutes ELSE 1 END AS quantidade
+FROM g
+"""

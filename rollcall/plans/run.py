@@ -9,19 +9,24 @@ from pyspark.sql import functions as F
 
 from rollcall.plans import audit as A
 from rollcall.plans import clean as C
+from rollcall.plans import follow_up as U
 from rollcall.plans import ingest as I
 from rollcall.plans import leaves as L
+from rollcall.plans import postings as O
 from rollcall.plans import reports as P
 from rollcall.plans import sectors as S
 from rollcall.schemas import ANNOTATED_COLUMNS, EXPORTS, REPORT_COLUMNS
 from rollcall.session import is_complete, remove_own_folder, shared_dir
 from rollcall.sources.report_sink import read_report, report_schema, write_report
 from rollcall.sources.tables import as_text, require_columns
+from rollcall.sources.text_exports import write_delimited
 
 REPORT_FOLDER = "report"
 REJECTS_FOLDER = "rejects"
 SUMMARY_FOLDER = "summary"
 UNUSABLE_FOLDER = "unusable_files"
+FOLLOW_UP_FOLDER = "follow_up"
+OPEN_FOLDER = "open"
 
 
 def audit_run(spark: SparkSession, timeclock: DataFrame, postings: DataFrame, org_units: DataFrame,
@@ -96,3 +101,29 @@ def written_report(spark: SparkSession, report: DataFrame, path: str, fmt: str =
     write_report(report, path, fmt)
     return read_report(spark, path, fmt, REPORT_COLUMNS)
 
+
+
+def postings_to_import(spark: SparkSession, to_post: DataFrame, path: str) -> DataFrame:
+    """Write the absences still to be posted as a postings export, ready for import, and return its rows.
+
+    ``path`` is a folder; what it held before is replaced. Once imported, the
+    absences no longer appear as unposted.
+    """
+    postings = O.postings_to_import(to_post)
+    write_delimited(postings, path, I.POSTINGS_PREFIX)
+    return spark.read.schema(postings.schema).options(sep=";", header="true").csv(path)
+
+
+def report_follow_up(spark: SparkSession, files: DataFrame, timeclock: DataFrame, posted: DataFrame, leaves: DataFrame,
+                     output: str) -> DataFrame:
+    """Check the absences in earlier report workbooks against today's exports, and write those still open apart.
+
+    ``output/follow_up`` holds every row with its flags, which are also returned, and
+    ``output/open`` the open ones, one partition per sheet name. Both replace earlier output.
+    """
+    checked = U.report_follow_up(I.labelled_report_rows(files, leaves), timeclock, posted)
+    path = os.path.join(output, FOLLOW_UP_FOLDER)
+    checked.write.mode("overwrite").parquet(path)
+    written = spark.read.schema(checked.schema).parquet(path)
+    write_report(written.where("open").withColumnRenamed("sheet_name", "sheet"), os.path.join(output, OPEN_FOLDER))
+    return written

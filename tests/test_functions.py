@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollcall.functions import (
     REGION_RULES,
     classify_region,
+    clock_minutes,
     parse_day_first,
     read_decimal,
     sector_code,
@@ -55,6 +56,11 @@ def test_day_first_dates(spark):
     assert _one(spark, parse_day_first, texts) == expected
 
 
+def test_clock_minutes(spark):
+    texts = ["07:30", "7:05", "00:00", "99:59", "07:60", "007:30", " 07:30", "07:30\n", "-1:00", "7", "", None]
+    assert _one(spark, clock_minutes, texts) == [450, 425, 0, 5999] + [None] * 8
+
+
 def test_dot_decimal_amounts(spark):
     assert _one(spark, read_decimal, ["30", "30.0", "1,5", "NA", None, " 2.5 "]) == [30.0, 30.0, None, None, None, 2.5]
 

@@ -8,7 +8,7 @@ import random
 import pytest
 
 from rollcall.operators import intervals
-from rollcall.operators import covering_values, first_cover, merge_spans, overlapping_pairs, working_day_streaks
+from rollcall.operators import covered_points, covering_values, first_cover, merge_spans, overlapping_pairs, working_day_streaks
 
 BASE = dt.datetime(2025, 3, 1)
 
@@ -59,6 +59,13 @@ def test_first_cover_matches_brute_force(spark, seed):
     assert got == sorted(expected, key=repr)
 
 
+def test_covered_points_match_brute_force(spark):
+    iv, pts = _intervals(8), _points(8)
+    idf = spark.createDataFrame(iv, "k bigint, s timestamp_ntz, e timestamp_ntz, o bigint, v string")
+    got = [tuple(r) for r in covered_points(idf, spark.createDataFrame(pts, "k bigint, t timestamp_ntz"), ["k"], "t", "s", "e", "o").collect()]
+    assert sorted(got) == sorted((r[3], t) for k, t in set(pts) for r in _covers(iv, k, t))
+
+
 @pytest.mark.parametrize("seed", [4, 5])
 def test_covering_values_matches_brute_force(spark, seed):
     iv, pts = _intervals(seed), _points(seed)

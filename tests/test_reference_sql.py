@@ -55,6 +55,11 @@ CASES = [
     ("posting_backlog", R.POSTING_BACKLOG_SQL),
     ("misposted_absences", R.MISPOSTED_ABSENCES_SQL),
     ("reject_unit_candidates", R.REJECT_UNIT_CANDIDATES_SQL),
+    ("leaves_with_work", R.LEAVES_WITH_WORK_SQL),
+    ("habitual_absence", R.HABITUAL_ABSENCE_SQL),
+    ("recovered_job_ids", R.RECOVERED_JOB_IDS_SQL),
+    ("posted_amount_differences", R.POSTED_AMOUNT_DIFFERENCES_SQL),
+    ("postings_to_import", R.POSTINGS_TO_IMPORT_SQL),
 ]
 
 

@@ -134,6 +134,29 @@ def test_leave_check_of_report_workbooks(spark):
     assert read == {(1, 2, "001.0", "OLD"), (1, 3, "1", "OLD"), (1, 5, "2", None), (2, 2, "1", "OLD"), (3, 2, "1", None)}
 
 
+def test_follow_up_of_report_workbooks(spark):
+    header = ["NOME", "MATRICULA", "VINCULO", "MF", "DATA FREQUENCIA"]
+    absence = lambda job, day: ["ANA", job, "1", "M", day]
+    sheets = [[header, *[absence(job, "03/02/2025") for job in "11234"], absence("S/N", "03/02/2025"), absence("1", None), absence("5", "04/02/2025")],
+              [["NOME", "MATRICULA", "DATA FREQUENCIA"], ["ANA", "1", "03/02/2025"]]]
+    files = _files(spark, [("relatorio_ausencias_1.xlsx", _workbook(*sheets))])
+    day, late = dt.datetime(2025, 2, 3), dt.datetime(2025, 2, 3, 14)
+    lines = [(1, 1, "FALTA INJUSTIFICADA", late), (1, 1, "FALTA INJUSTIFICADA", late), (1, 0, "FALTA INJUSTIFICADA", day), (2, 1, "FALTA INJUSTIFICADA", day),
+             (3, 1, "FALTA INJUSTIFICADA", day), (4, 1, "PRESENTE", day), (0, 1, "FALTA INJUSTIFICADA", day), (1, 1, "FALTA INJUSTIFICADA", None), (5, 1, None, day)]
+    keys = "matricula long, vinculo long, "
+    timeclock = spark.createDataFrame(lines, keys + "mf string, data_frequencia timestamp_ntz")
+    posted = spark.createDataFrame([(2, 1, late), (4, 1, day), (1, 1, None)], keys + "data_frequencia timestamp_ntz")
+    leaves = spark.createDataFrame([(1, 3, 1, "FERIAS", day, day)], "source_order long, " + keys + "tipo string, data_inicial timestamp_ntz, data_final timestamp_ntz")
+    out = tempfile.mkdtemp(prefix="follow-up-")
+    for _ in range(2):  # a second run replaces the first
+        got = R.report_follow_up(spark, files, timeclock, posted, leaves, out)
+    flags = {(r.sheet_no, r.row_no): (r.still_marked, r.posted, r.open) for r in got.collect()}
+    yes, no = True, False
+    assert flags == {(1, 2): (yes, no, yes), (1, 3): (yes, no, yes), (1, 4): (yes, yes, no), (1, 5): (yes, no, no), (1, 6): (no, yes, no),
+                     (1, 7): (yes, no, yes), (1, 8): (no, no, no), (1, 9): (no, no, no), (2, 2): (no, no, no)}
+    assert sorted((r.sheet, r.row_no) for r in spark.read.parquet(os.path.join(out, R.OPEN_FOLDER)).collect()) == [("S1", 2), ("S1", 3), ("S1", 7)]
+
+
 def test_audit_from_raw_files(spark):
     row = ["COORDENADORIA A - CUIABA", "ANA", "1", "1", "FALTA INJUSTIFICADA", "03/02/2025", "00:00", "08:00"]
     other = [*row[:5], "04/02/2025", *row[6:]]
