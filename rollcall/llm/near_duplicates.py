@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.llm.components import components
+from rollcall.llm.groups import join_group
 from rollcall.llm.word_arrays import SPACES, mix, scan_words, slices, span_hashes
 from rollcall.session import shared_dir
 
@@ -176,7 +177,7 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame, percent: in
     made = sketches(documents).dropDuplicates(["doc_id"]).checkpoint()
     same = ["n_shingles", "set_a", "set_b"]
     sets = made.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
-    members = made.select("doc_id", *same).join(sets, same, "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first"))
+    members = join_group(made.select("doc_id", *same), same, [F.min("doc_id").alias("first")], "n_shingles > 0", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first"))
     bands = made.join(sets.select(F.col("first").alias("doc_id")), "doc_id").select("doc_id", F.explode("bands").alias("band"))
     pairs = _pivot_pairs(bands).checkpoint()
     paired = pairs.select("doc_id").union(pairs.select("pivot")).distinct()

@@ -7,7 +7,9 @@ import re
 from collections import defaultdict
 
 from corpus_pipeline import cut_repeated_spans, keep_one_of_near_duplicates
+from pyspark.sql import functions as F
 from rollcall.llm.contamination import contamination, passages
+from rollcall.llm.groups import join_group
 from rollcall.llm.near_duplicates import near_duplicate_groups
 from rollcall.llm.repeated_spans import remove_repeated_spans
 
@@ -102,3 +104,13 @@ def test_proximity_matches_where_the_rarest_word_changed(spark):
     assert sorted(tuple(row) for row in near.select("doc_id", "start", "exact").collect()) == [(1, 1, False), (3, 0, True), (3, 13, True)]
     got = contamination(spark, documents, item, near_share=0.9).select("doc_id", "n_hit", "n_items", "n_near_items")
     assert _rows(got) == {1: (0, 0, 1), 2: (0, 0, 0), 3: (26, 1, 1), 4: (0, 0, 0)}
+
+
+def test_groups_of_any_size_are_joined_whole(spark):
+    rows = [("hot", i) for i in range(500)] + [("two", 1), ("two", 1), ("one", 7), (None, 1), (None, 2)]
+    rows = spark.createDataFrame(rows, "k string, v long")
+    sizes = [F.count("*").alias("n"), F.min("v").alias("least")]
+    got = join_group(rows, ["k"], sizes, "n > 1").groupBy("k", "n", "least").count().collect()
+    assert {tuple(r) for r in got} == {("hot", 500, 0, 500), ("two", 2, 1, 2)}
+    left = join_group(rows, ["k"], sizes, "n > 1", "left")
+    assert left.columns == ["k", "v", "n", "least"] and left.count() == 505 and left.where("n is null").count() == 3
