@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.llm.groups import join_group
 from rollcall.llm.word_arrays import SPACES, Words, mix, scan_words, slices, span_hashes
 from rollcall.session import shared_dir
 
@@ -110,8 +111,7 @@ def repeated_spans(spark: SparkSession, documents: DataFrame, edge_words: int =
     """
     shared_dir(spark)
     pieces = path_pieces(documents, edge_words)
-    anchors = pieces.groupBy("anchor").count().where("count > 1").select("anchor")
-    shared = pieces.join(anchors, "anchor").checkpoint()
+    shared = join_group(pieces, ["anchor"], [F.count("*").alias("n")], "n > 1").drop("n").checkpoint()
     paths = shared.groupBy("anchor", "path", "proof").agg(F.min(F.struct("doc_id", "start", "edges")).alias("first"))
     branches = paths.groupBy("anchor").count().where("count > 1").select("anchor")
     opened = paths.join(branches, "anchor").select("first.*")
