@@ -101,6 +101,15 @@ def _point_blocks(df: DataFrame, at: str) -> DataFrame:
             .select(*df.columns, "_level", F.when(level < _DAY_LEVELS, in_days).otherwise(in_day).alias("_block")))
 
 
+def _meet(probes: DataFrame, blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join points and intervals on their shared blocks, always by a shuffle.
+
+    Spark estimates blocks by the size of the table that they are made of, which they
+    outgrow many times. So it would broadcast them, and hold them all in the driver.
+    """
+    return probes.join(blocks.hint("merge"), [*keys, "_level", "_block"])
+
+
 def _valid_intervals(intervals: DataFrame, start: str, end: str) -> DataFrame:
     return intervals.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)))
 
@@ -131,7 +140,7 @@ def first_cover(points: DataFrame, intervals: DataFrame, keys: Sequence[str], at
         .groupBy(*keys, "_level", "_block").agg(F.min("_cover").alias("_cover")))
     distinct_points = points.select(*keys, at).where(F.col(at).isNotNull()).distinct()
     probes = _point_blocks(distinct_points, at)
-    labels = (probes.join(blocks, [*keys, "_level", "_block"], "inner")
+    labels = (_meet(probes, blocks, keys)
               .groupBy(*keys, at).agg(F.min("_cover").alias(out)))
     return points.join(labels, [*keys, at], "left")
 
@@ -153,7 +162,7 @@ def covering_values(points: DataFrame, intervals: DataFrame, keys: Sequence[str]
         .select(*keys, "_level", "_block", "_value").distinct())
     distinct_points = points.select(*keys, at).where(F.col(at).isNotNull()).distinct()
     probes = _point_blocks(distinct_points, at)
-    pairs = probes.join(blocks, [*keys, "_level", "_block"], "inner").select(*keys, at, "_value").distinct()
+    pairs = _meet(probes, blocks, keys).select(*keys, at, "_value").distinct()
     return pairs.groupBy(*keys, at).agg(F.sort_array(F.collect_list("_value")).alias(out))
 
 
@@ -169,8 +178,8 @@ def covered_points(intervals: DataFrame, points: DataFrame, keys: Sequence[str],
     valid = _valid_intervals(intervals, start, end).select(*keys, F.col(start).alias("_lo"), F.col(end).alias("_hi"), order)
     blocks = _interval_blocks(valid, "_lo", "_hi")
     distinct_points = (points.select(*keys, at).where(F.col(at).isNotNull()).distinct()
-                       .join(valid.select(*keys).distinct(), keys, "left_semi"))
-    return _point_blocks(distinct_points, at).join(blocks, [*keys, "_level", "_block"]).select(order, at)
+                       .join(valid.select(*keys).distinct().hint("merge"), keys, "left_semi"))
+    return _meet(_point_blocks(distinct_points, at), blocks, keys).select(order, at)
 
 
 def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], start: str, end: str,
@@ -196,7 +205,7 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], start: str, end
         valid.select(*keys, F.col("_s").alias("b_s"), F.col("_e").alias("b_e"), F.col("_o").alias("b_o"),
                      F.col("_v").alias("b_v")),
         "b_s")
-    pairs = earlier.join(later, [*keys, "_level", "_block"], "inner").where(
+    pairs = _meet(later, earlier, keys).where(
         (F.col("a_s") < F.col("b_s")) | ((F.col("a_s") == F.col("b_s")) & (F.col("a_o") < F.col("b_o"))))
     a_first = F.col("a_o") < F.col("b_o")
     return pairs.select(

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollcall.operators import intervals
 from rollcall.operators import covered_points, covering_values, first_cover, merge_spans, overlapping_pairs, working_day_streaks
@@ -133,3 +134,16 @@ def test_points_and_intervals_need_few_blocks(spark):
     blocks = intervals._interval_blocks(spark.createDataFrame(spans, "i int, s timestamp_ntz, e timestamp_ntz"), "s", "e")
     counts = {r.i: r["count"] for r in blocks.groupBy("i").count().collect()}
     assert counts[1] == 1 and counts[2] <= 28 and counts[3] <= 112
+
+
+def test_blocks_of_intervals_are_never_broadcast(spark, capsys):
+    day = F.lit(BASE).cast("timestamp_ntz")
+    leaves = spark.range(3).select(F.col("id").alias("k"), day.alias("s"), day.alias("e"), F.col("id").alias("o"), F.lit("A").alias("v"))
+    points = spark.range(3).select(F.col("id").alias("k"), day.alias("t"))
+    for found in (first_cover(points, leaves, ["k"], "t", "s", "e", "o", "v"),
+                  covering_values(points, leaves, ["k"], "t", "s", "e", "v"),
+                  covered_points(leaves, points, ["k"], "t", "s", "e", "o"),
+                  overlapping_pairs(leaves, ["k"], "s", "e", "o", "v")):
+        found.explain()
+        joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "_block" in line]
+        assert joins and all("SortMergeJoin" in line for line in joins)
