@@ -86,7 +86,8 @@ def leaves_with_work(leaves: DataFrame, timeclock: DataFrame) -> DataFrame:
     dates = covered.select("source_order", F.col("data_frequencia").cast("date").alias("_date")).distinct()
     found = dates.groupBy("source_order").agg(F.count(F.lit(1)).alias("worked_days"), F.min("_date").alias("first_worked"),
                                               F.max("_date").alias("last_worked"))
-    return leaves.join(found, "source_order").select(*leaves.columns, "worked_days", "first_worked", "last_worked")
+    # The leaves join by a shuffle: compressed they look small enough to broadcast through the driver.
+    return leaves.join(found.hint("merge"), "source_order").select(*leaves.columns, "worked_days", "first_worked", "last_worked")
 
 
 def overlapping_leaves(leaves: DataFrame) -> DataFrame:

@@ -52,6 +52,15 @@ def test_leaves_with_work(spark):
         (1, 2, _day(3).date(), _day(6).date()), (2, 2, _day(3).date(), _day(6).date()), (3, 3, _day(3).date(), _day(7).date())}
 
 
+def test_leaves_with_work_broadcasts_no_leaves(spark, capsys):
+    day = F.lit(_day(0)).cast("timestamp_ntz")
+    jobs = [(F.col("id") + 1).alias(c) for c in ("matricula", "vinculo")]
+    leaves = spark.range(3).select(F.col("id").alias("source_order"), *jobs, F.lit("X").alias("tipo"), day.alias("data_inicial"), day.alias("data_final"))
+    L.leaves_with_work(leaves, spark.range(3).select(*jobs, day.alias("data_frequencia"), F.lit("08:00").alias("hora_executada"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_recovered_job_ids(spark):
     lines = [("S", "Ana", 1, 1), ("S", " ANA\u00a0", 1, 1), ("S", "ANA", 1, 2), ("S", "BIA", 3, 1), ("T", "BIA", 4, 1), (None, "CID", 5, 1), ("S", " ", 6, 1),
              ("S", "ana", 1, 0), ("S", "ANA", 0, 2), ("S", "ANA", 0, 0), ("S", "BIA", 0, 0), ("S", "BIA", 4, 0), (None, "CID", 0, 1), ("S", " ", 0, 1),
