@@ -31,7 +31,10 @@ def timeclock_quality(timeclock: DataFrame) -> DataFrame:
         .alias("bad_date"),
         F.count_if(F.col("mf").isNull()).alias("null_mf"),
         F.count_if(F.col("setor").isNull()).alias("null_setor"))
-    firsts = (timeclock.groupBy(*LINE_COLUMNS)
+    # Lines are shuffled before they are grouped, and by a digest of their text: few are repeated, so
+    # grouping each split of the export first would only hold it sorted in memory.
+    digest = F.unhex(F.sha2(F.to_json(F.array(*LINE_COLUMNS)), 256)).alias("_line")
+    firsts = (timeclock.select(digest, "source_order", "export_name").repartition("_line").groupBy("_line")
               .agg(F.min(F.struct("source_order", "export_name")).alias("_first"))
               .groupBy(F.col("_first.export_name").alias("export_name"))
               .agg(F.count(F.lit(1)).alias("_firsts")))
