@@ -44,9 +44,25 @@ def timeclock_quality(timeclock: DataFrame) -> DataFrame:
                          (F.col("lines") - F.coalesce(F.col("_firsts"), F.lit(0))).alias("repeated"))
 
 
+def _perhaps_repeated(timeclock: DataFrame) -> DataFrame:
+    """All repeated lines, and few others.
+
+    Only hashes of the lines are shuffled to find those that stand twice. They are marked in a
+    table of 64 million bits at most, by which every task then keeps its lines. Another line
+    that shares a bit is kept in vain.
+    """
+    line = F.xxhash64(*LINE_COLUMNS)
+    marks = (timeclock.select(line.alias("_line")).groupBy("_line").count().where("count > 1")
+             .groupBy(F.shiftrightunsigned("_line", 44).alias("_slot"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(_line, 38) & 63 as int))")).alias("_bits")))
+    marked = (timeclock.withColumn("_line", line).withColumn("_slot", F.shiftrightunsigned("_line", 44))
+              .join(F.broadcast(marks), "_slot"))
+    return marked.where("shiftrightunsigned(_bits, cast(shiftrightunsigned(_line, 38) & 63 as int)) & 1 = 1").select(*timeclock.columns)
+
+
 def repeated_timeclock_lines(timeclock: DataFrame) -> DataFrame:
     """Groups of two or more equal time-clock lines, with copies, first line and workbooks."""
-    grouped = timeclock.groupBy(*LINE_COLUMNS).agg(
+    grouped = _perhaps_repeated(timeclock).groupBy(*LINE_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("source_order").alias("first_order"),
         F.sort_array(F.collect_set("export_name")).alias("exports"))

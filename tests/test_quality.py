@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rollcall.plans.quality import LINE_COLUMNS, timeclock_quality
+from rollcall.plans.quality import LINE_COLUMNS, _perhaps_repeated, repeated_timeclock_lines, timeclock_quality
 
 
 def _lines(spark, rows):
@@ -23,3 +23,12 @@ def test_lines_are_shuffled_before_they_are_grouped(spark, capsys):
     plan = capsys.readouterr().out.splitlines()
     shuffles = [i for i, line in enumerate(plan) if "Exchange hashpartitioning(_line" in line]
     assert shuffles and all("Aggregate" not in plan[i + 1] for i in shuffles)
+
+
+def test_only_lines_that_may_be_repeated_are_grouped(spark):
+    rest = ("1", None, "PRESENTE", "01/03/2025", "08:00", "00:00")
+    once = [(i, "A", f"x{i}", None, *rest) for i in range(500)]
+    lines = _lines(spark, [*once, (500, "B", "x7", None, *rest), (501, "B", None, "x8", *rest), (502, "A", None, None, *rest), (503, "A", None, None, *rest)])
+    assert _perhaps_repeated(lines).count() < 20
+    got = {(r.setor, r.copies, r.first_order, *r.exports) for r in repeated_timeclock_lines(lines).collect()}
+    assert got == {("x7", 2, 7, "A", "B"), (None, 2, 502, "A")}
