@@ -2,11 +2,11 @@
 
 The corpus is split into shards. A phrase that has its least count in the corpus has at
 least that count over the number of shards in one of them, so the phrases that reach the
-lowered count in some shard include all wanted ones. Only hashes of pairs of frequent words
-are counted per shard. The last pass counts the candidates in the whole corpus by their
-text: pairs that were frequent in a shard, and longer phrases that consist of such pairs.
+lowered count in some shard include all wanted ones. Only hashes are counted per shard:
+first of pairs of frequent words, then of each longer phrase whose first and last part were
+frequent in a shard. The last pass counts the candidates in the whole corpus by their text.
 
-Tasks know the frequent words and pairs from bit tables of fixed size. One that shares a
+Tasks know the frequent words and phrases from bit tables of fixed size. One that shares a
 bit with a frequent one is counted in vain and changes no result.
 """
 
@@ -25,9 +25,11 @@ from rollcall.session import new_work_dir
 
 #: Phrases do not reach across these, nor across the end of a text.
 BREAKS = bytes(b".,;:!?\n\x0b\x0c\r")
-#: At most 8, as three bits of a pair's key name its shard. More shards let more rare pairs pass.
+#: The low bits of a phrase's key name its shard. More shards let more rare phrases pass.
 SHARDS = 2
 _SLOT_BITS = 20
+#: Bits of a phrase's hash that are counted. Phrases that share them are counted together, and perhaps in vain.
+_KEY_BITS = 40
 #: Bytes of text that a task works on at a time.
 _SLICE = 1 << 19
 
@@ -61,10 +63,23 @@ def _word_keys(words: Words, lang: np.ndarray) -> np.ndarray:
     return mix(words.hashes + lang, 1)
 
 
-def _pairs(words: Words, follows: np.ndarray, lang: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where pairs of words of one piece begin, and a hash of each pair and its language."""
-    at = np.flatnonzero(follows)
-    return at, mix(words.hashes[at] + mix(words.hashes[at + 1], 1) + lang[at])
+def _next(values: np.ndarray) -> np.ndarray:
+    following = np.zeros_like(values)
+    following[:-1] = values[1:]
+    return following
+
+
+def _frequent(words: Words, follows: np.ndarray, lang: np.ndarray, tables: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Where frequent phrases begin, by ``tables`` of one word, two words and so on.
+
+    Also returns where phrases that are a word longer consist of frequent ones, and their hashes.
+    """
+    keys, possible, found = _word_keys(words, lang), np.ones(len(follows), bool), []
+    for table in tables:
+        held = possible & _held(table, keys)
+        found.append(held)
+        keys, possible = mix(keys + mix(_next(keys), 1)), held & _next(held) & follows
+    return found, possible, keys
 
 
 def _lang_hashes(part: pa.RecordBatch, text: np.ndarray) -> np.ndarray:
@@ -99,17 +114,17 @@ def frequent_words(words: DataFrame) -> np.ndarray:
     return _table(words.select(F.col("phrase").alias("text"), F.xxhash64("lang").alias("lang_hash")).mapInArrow(keys, "key long"))
 
 
-def frequent_pairs(documents: DataFrame, words_table: np.ndarray, least: int) -> np.ndarray:
-    """The bit table of the pairs of frequent words that are frequent in one of the shards."""
+def frequent_phrases(documents: DataFrame, tables: list[np.ndarray], least: int) -> np.ndarray:
+    """The bit table of the phrases that are frequent in one of the shards, a word longer than those in ``tables``."""
+    unused = np.uint64(64 - _KEY_BITS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, "text", _SLICE)):
             words, follows, text = _read(part)
-            lang = _lang_hashes(part, text)
-            held = _held(words_table, _word_keys(words, lang))
-            at, pairs = _pairs(words, follows & held & np.append(held[1:], False)[: len(held)], lang)
+            _, possible, keys = _frequent(words, follows, _lang_hashes(part, text), tables)
+            at = np.flatnonzero(possible)
             shard = part.column("shard").to_numpy().astype(np.uint64)[text[at]]
-            found, n = np.unique(pairs >> np.uint64(3) << np.uint64(3) | shard, return_counts=True)
+            found, n = np.unique(keys[at] >> unused << unused | shard, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
 
     shard = F.pmod(F.xxhash64("text"), F.lit(SHARDS)).alias("shard")
@@ -117,21 +132,19 @@ def frequent_pairs(documents: DataFrame, words_table: np.ndarray, least: int) ->
     return _table(mined.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= -(-least // SHARDS)))
 
 
-def phrase_counts(documents: DataFrame, pairs_table: np.ndarray, longest: int) -> DataFrame:
-    """``lang``, ``phrase`` (joined by spaces), its number of ``words``, from 2, and its places ``n``."""
+def phrase_counts(documents: DataFrame, tables: list[np.ndarray]) -> DataFrame:
+    """``lang``, ``phrase`` (joined by spaces), its number of ``words``, from 2 to that of ``tables``, and its places ``n``."""
     names = ["lang", "phrase", "words", "n"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, "text", _SLICE)):
             words, follows, text = _read(part)
             numbers, terms = words.numbered()
-            at, pairs = _pairs(words, follows, _lang_hashes(part, text))
-            held = np.zeros(len(follows) + longest, bool)
-            held[at] = _held(pairs_table, pairs)
+            frequent, _, _ = _frequent(words, follows, _lang_hashes(part, text), tables)
             langs = part.column("lang").dictionary_encode()
             phrase, begins = langs.indices.to_numpy().astype(np.int64)[text] * max(1, len(terms)) + numbers, np.arange(len(text))
-            for size in range(2, longest + 1):
-                going = held[begins + size - 2]
+            for size, held in enumerate(frequent[1:], 2):
+                going = held[begins]
                 phrase, begins = phrase[going], begins[going]
                 # Numbers of phrases stay small, since each step numbers the phrases found anew.
                 _, first, phrase, n = np.unique(phrase * max(1, len(terms)) + numbers[begins + size - 1], return_index=True, return_inverse=True, return_counts=True)
@@ -165,8 +178,10 @@ def collocations(spark: SparkSession, documents: DataFrame, least: int = 10, lon
     words = written(word_counts(texts), "words")
     sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
     words = words.where(F.col("n") >= least)
-    phrases = phrase_counts(texts, frequent_pairs(texts, frequent_words(words), least), longest)
-    phrases = written(phrases.where(F.col("n") >= least), "phrases")
+    tables = [frequent_words(words)]
+    while len(tables) < longest:
+        tables.append(frequent_phrases(texts, tables, least))
+    phrases = written(phrase_counts(texts, tables).where(F.col("n") >= least), "phrases")
     frequent = words.union(phrases.select("lang", "phrase", "n"))
     found = phrases.withColumnRenamed("n", "a")
 

@@ -93,6 +93,14 @@ def test_collocations(spark, sourced, no_documents):
     assert C.collocations(spark, no_documents).count() == 0
 
 
+def test_rare_phrases_of_frequent_pairs_are_not_counted_by_text(spark):
+    table = spark.createDataFrame([("a b. b c. x y z", "xx")] * 12 + [("a b c", "xx")], "text string, lang string")
+    tables = [C.frequent_words(C.word_counts(table))]
+    for _ in range(2):
+        tables.append(C.frequent_phrases(table, tables, 10))
+    assert {(r.phrase, r.n) for r in C.phrase_counts(table, tables).collect()} == {("a b", 13), ("b c", 13), ("x y", 12), ("y z", 12), ("x y z", 12)}
+
+
 def test_document_collocations(spark, small_folder):
     rows = [(r.text, r.lang) for r in spark.read.parquet(f"{small_folder}/documents.parquet").collect()]
     assert {tuple(row) for row in C.document_collocations(spark, small_folder).collect()} == _collocations(rows)
