@@ -22,6 +22,11 @@ def _report_of_lines(lines: DataFrame, posted: DataFrame, dimension: DataFrame,
     return A.audit_report(A.place_absences(candidates, dimension))
 
 
+def _still_unposted(candidates: DataFrame, posted: DataFrame) -> DataFrame:
+    """Candidates without a posting. The postings so far join by a shuffle: as files they look small enough to broadcast."""
+    return candidates.join(posted.hint("merge"), [*ABSENCE_KEYS, "bucket"], "left_anti")
+
+
 def start_audit_stream(spark: SparkSession, lines: DataFrame, postings: DataFrame, org_units: DataFrame,
                        leaves: DataFrame, start, end, output: str, checkpoint: str, available_now: bool = True):
     """Keep ``output`` equal to the leave-checked audit report of all lines seen so far.
@@ -84,7 +89,6 @@ def start_reconciliation_stream(spark: SparkSession, lines: DataFrame, postings:
         buckets = table.touched(new_candidates, new_keys)
         rows = table.state("candidates", candidates.schema, buckets).select(*REPORT_COLUMNS, "bucket").distinct()
         posted_keys = table.state("posted", keys.schema, buckets).select(*ABSENCE_KEYS, "bucket")
-        remaining = rows.join(posted_keys, [*ABSENCE_KEYS, "bucket"], "left_anti")
-        table.publish(remaining, buckets)
+        table.publish(_still_unposted(rows, posted_keys), buckets)
 
     return run_batches(tagged, handle, checkpoint, available_now)

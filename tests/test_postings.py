@@ -10,6 +10,7 @@ from rollcall.plans import audit as A
 from rollcall.plans import postings as P
 from rollcall.plans import sectors as S
 from rollcall.schemas import REPORT_COLUMNS
+from rollcall.streaming.audit_stream import _still_unposted
 
 MARCH = [dt.datetime(2025, 3, day) for day in range(1, 32)]
 CODE = "8 - FALTA INJUSTIFICADA"
@@ -63,3 +64,12 @@ def test_reject_unit_candidates(spark):
     units = spark.createDataFrame(units, "source_order long, tp_lotacao string, dre string, municipio string, lotacao string, cod_lotacao_seap string, cod_lotacao string")
     got = {(r.setor[:2], r.rejects, r.source_order) for r in S.reject_unit_candidates(rejects, units).collect()}
     assert got == {("12", 2, 0), ("12", 2, 1), ("7 ", 1, None), ("8-", 1, None)}
+
+
+def test_postings_so_far_are_never_broadcast(spark, capsys):
+    keys = "matricula long, vinculo long, data_frequencia timestamp_ntz, bucket int"
+    seen = spark.createDataFrame([(1, 1, MARCH[2], 0), (2, 1, MARCH[2], 1)], keys)
+    left = _still_unposted(seen, seen.where("matricula = 1"))
+    assert [r.matricula for r in left.collect()] == [2]
+    left.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
