@@ -19,12 +19,13 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("high > low").distinct()
     state = None
     while True:
-        both = edges.union(edges.select("low", "high"))
+        both = edges.select(F.inline(F.array(F.struct("high", "low"), F.struct(F.col("low").alias("high"), F.col("high").alias("low")))))
         least = both.groupBy("high").agg(F.least(F.min("low"), F.col("high")).alias("least"))
         edges = both.join(least, "high").where("low > high").select(F.col("low").alias("high"), F.col("least").alias("low"))
         least = edges.groupBy("high").agg(F.min("low").alias("least"))
-        moved = edges.join(least, "high").where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
-        edges = moved.union(least.select("high", "least")).distinct().toDF("high", "low").checkpoint()
+        # An edge to the smallest neighbour stays; of any other, the lower end moves there.
+        edges = edges.join(least, "high").select(F.when(F.col("low") > F.col("least"), F.col("low")).otherwise(F.col("high")).alias("high"), F.col("least").alias("low"))
+        edges = edges.distinct().checkpoint()
         last, state = state, edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if state == last:
             break

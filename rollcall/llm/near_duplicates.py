@@ -111,8 +111,12 @@ def compared(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 
 def _pivot_pairs(bands: DataFrame) -> DataFrame:
-    """Pair each member of a band with the member that shares most bands with others."""
-    shared = bands.join(bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band")
+    """Pair each member of a band with the member that shares most bands with others.
+
+    The shared bands are read four times. They are stored first, as Spark's driver would
+    otherwise plan and run all that they are made of once for each time.
+    """
+    shared = bands.join(bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band").checkpoint()
     popular = shared.groupBy("doc_id").agg(F.sum("n").alias("weight"))
     ranked = shared.join(popular, "doc_id").select("band", "doc_id", "weight")
     pivots = ranked.groupBy("band").agg(F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("pivot"))
@@ -157,11 +161,10 @@ def _pairs_by_shingle(seen: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.least("other_doc_id", "doc_id").alias("pivot"), F.greatest("other_doc_id", "doc_id").alias("doc_id"))
 
 
-def _with_main_pivot(seen: DataFrame) -> DataFrame:
-    """Add each document's ``main`` pivot, the one compared with most documents."""
+def _main_pivots(seen: DataFrame) -> DataFrame:
+    """Each document's ``main`` pivot, the one compared with most documents."""
     sizes = seen.groupBy("pivot").agg(F.count("*").alias("n"))
-    main = seen.select("pivot", "doc_id").join(sizes, "pivot").groupBy("doc_id").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("main"))
-    return seen.join(main, "doc_id")
+    return seen.select("pivot", "doc_id").join(sizes, "pivot").groupBy("doc_id").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("main"))
 
 
 def near_duplicate_groups(spark: SparkSession, documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -189,14 +192,14 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame, percent: in
     apart = seen.groupBy("pivot").agg(F.count("*").alias("n"), F.every("near").alias("one")).where("n > 1 and not one")
     seen = seen.join(apart.select("pivot"), "pivot").checkpoint()
     # Those that met only a lesser pivot of their kind are compared with that pivot's own main one too.
-    main = _with_main_pivot(seen).select("doc_id", "main").distinct()
+    main = _main_pivots(seen)
     above = main.select(F.col("doc_id").alias("main"), F.col("main").alias("pivot"))
     higher = main.join(above, "main").select("pivot", "doc_id").where("pivot <> doc_id").join(seen, ["pivot", "doc_id"], "left_anti")
     higher = compared(higher, texts, percent).checkpoint()
     links = links.union(higher.where("near").select(*ends))
     groups = components(spark, links)
-    seen = seen.union(higher).join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    seen = _with_main_pivot(seen).checkpoint()
+    seen = seen.union(higher)
+    seen = seen.join(_main_pivots(seen), "doc_id").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).checkpoint()
     rest = _pairs_by_size(seen, percent).union(_pairs_by_shingle(seen, percent)).distinct()
     more = compared(rest, texts, percent).where("near").select(*ends)
     links = links.union(more).checkpoint()

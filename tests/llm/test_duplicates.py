@@ -10,8 +10,9 @@ from corpus_pipeline import cut_repeated_spans, keep_one_of_near_duplicates
 from pyspark.sql import functions as F
 from rollcall.llm.contamination import contamination, passages
 from rollcall.llm.groups import join_group
-from rollcall.llm.near_duplicates import near_duplicate_groups
+from rollcall.llm.near_duplicates import _pivot_pairs, near_duplicate_groups
 from rollcall.llm.repeated_spans import remove_repeated_spans
+from rollcall.session import shared_dir
 
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -43,6 +44,16 @@ def test_near_duplicate_groups(spark, documents, no_documents, texts):
     assert near_duplicate_groups(spark, no_documents).count() == 0
 
 
+def test_pivot_pairs_plan_the_bands_once(spark, capsys):
+    bands = spark.createDataFrame([(7, 1), (7, 2), (8, 2), (8, 3), (9, 4)], "band long, doc_id long").distinct()
+    shared_dir(spark)
+    pairs = _pivot_pairs(bands)
+    capsys.readouterr()
+    pairs.explain()
+    assert 0 < capsys.readouterr().out.count("Exchange") <= 8
+    assert sorted(map(tuple, pairs.collect())) == [(2, 1), (2, 3)]
+
+
 def test_repeated_spans(spark, documents, no_documents, texts):
     seen, expected = set(), {}
     for i, text in sorted(texts.items()):
